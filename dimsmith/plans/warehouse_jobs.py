@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.operators import reports
+from dimsmith.operators.clean import add_column_if_missing
+from dimsmith.operators.joins import assign_hashed_city as _assign_hashed_city
+from dimsmith.operators.joins import assign_random_city as _assign_random_city
+from dimsmith.operators.joins import bounded_broadcast
+from dimsmith.plans import warehouse as wh
 from dimsmith.plans.warehouse import (
     Star,
     fact_rows,
@@ -21,6 +26,7 @@ from dimsmith.plans.warehouse import (
     read_star,
 )
 from dimsmith.session import scratch_path
+from dimsmith.sources.sinks import sink_partitioned_fact as _sink_partitioned_fact
 from dimsmith.sources.extracts import SalesSources, load_sales_sources
 from dimsmith.storage import TableStore
 
@@ -152,3 +158,178 @@ _DAY_FACT_ROWS_SQL = FACT_ROWS_SQL.replace(
 
 # Best seller per cell with orders of one day sharing a cell.
 TOP_PRODUCT_PER_DAY_SQL = TOP_PRODUCT_PER_CELL_SQL.replace(FACT_ROWS_SQL, _DAY_FACT_ROWS_SQL)
+
+
+# --- dimension and fact loads ------------------------------------------------
+
+def _load_twice(spark: SparkSession, name: str, load) -> DataFrame:
+    """Run a dimension load from empty, then again over its committed result,
+    and return the committed table (a re-run must change nothing)."""
+    store = new_store(spark, name)
+    store.save(load(None), name)
+    store.save(load(store.read(name)), name)
+    return store.read(name)
+
+
+def load_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The time dimension: one member per distinct order timestamp."""
+    orders = load_sales_sources(spark, source_dir).order_headers
+    return _load_twice(spark, "dim_time", lambda cur: wh.load_dim_time(cur, orders))
+
+
+def load_dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category dimension: one member per case-insensitive category."""
+    products = load_sales_sources(spark, source_dir).products
+    return _load_twice(spark, "dim_category", lambda cur: wh.load_dim_category(cur, products))
+
+
+def load_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension: every catalog city plus the unknown member."""
+    s = load_sales_sources(spark, source_dir)
+    return _load_twice(spark, "dim_location", lambda cur: wh.load_dim_location(cur, s.cities, s.provinces))
+
+
+def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension with each product's category member name."""
+    _, star = build_star(spark, load_sales_sources(spark, source_dir))
+    cats = star.dim_category.select("category_key", F.col("name").alias("category"))
+    return (star.dim_product.join(bounded_broadcast(cats), "category_key")
+            .select("product_id", "description", "unit_price", "category"))
+
+
+def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table after a load and an identical re-load."""
+    sources = load_sales_sources(spark, source_dir)
+    store, _ = build_star(spark, sources)
+    load_warehouse(store, sources)
+    return read_star(store).fact_sales
+
+
+def sink_partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact rows partitioned by year, rewrite the latest year, and
+    summarise what reads back per year."""
+    _, star = build_star(spark, load_sales_sources(spark, source_dir))
+    rows = fact_rows(star).withColumn("year", F.year("date").cast("int"))
+    path = scratch_path(spark, "fact-by-year")
+    _sink_partitioned_fact(rows, path)
+    latest = rows.agg(F.max("year")).first()[0]
+    if latest is not None:
+        _sink_partitioned_fact(rows.where(F.col("year") == latest), path)
+    back = spark.read.parquet(path)
+    return (back.groupBy(F.col("year").cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("quantity").alias("quantity"),
+                 F.sum("amount").cast("decimal(38,6)").alias("amount")))
+
+
+def refresh_top_product(store: TableStore, star: Star, name: str = "top_product") -> DataFrame:
+    """Materialise the best seller per cell as a stored table, replacing the
+    previous content as a whole."""
+    return store.save(reports.top_product_per_cell(_join_star(star)), name)
+
+
+def top_product_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Materialise the best-seller table and refresh it once more."""
+    store, star = build_star(spark, load_sales_sources(spark, source_dir))
+    refresh_top_product(store, star)
+    return refresh_top_product(store, star)
+
+
+# --- customer cities and the whole run ---------------------------------------
+
+def fill_customer_cities(store: TableStore, customers: DataFrame, cities: DataFrame,
+                         seed: int = 42) -> DataFrame:
+    """Give every customer without a city a reproducible catalog city and
+    write the customers table (all its columns).  Returns the fill result
+    ``customer_id, city_id, assigned``."""
+    with_city = add_column_if_missing(customers, "city_id", "bigint")
+    filled = _assign_hashed_city(with_city, cities, seed)
+    staged = store.stage(filled.drop("assigned"), "customers")
+    result = store.stage(filled.select("customer_id", "city_id", "assigned"), "customer_city_fill")
+    store.commit({"customers": staged, "customer_city_fill": result})
+    return store.read("customer_city_fill")
+
+
+def customer_city_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill missing customer cities (seed 42) and publish the customers."""
+    s = load_sales_sources(spark, source_dir)
+    return fill_customer_cities(new_store(spark, "customers"), s.customers, s.cities)
+
+
+def run_warehouse(store: TableStore, sources: SalesSources, seed: int = 42) -> DataFrame:
+    """The whole run: fill customer cities, load, check and publish the star,
+    and store the best seller per cell.  Every step is a re-runnable merge or
+    a whole-table replacement, so running again over the same store after a
+    stop ends with the same tables."""
+    fill_customer_cities(store, sources.customers, sources.cities, seed)
+    filled = sources.with_(customers=store.read("customers"))
+    load_warehouse(store, filled)
+    return refresh_top_product(store, read_star(store))
+
+
+def end_to_end_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill cities, load the star and report the best seller per cell."""
+    return run_warehouse(new_store(spark, "end-to-end"), load_sales_sources(spark, source_dir))
+
+
+def assign_hashed_city(spark: SparkSession, source_dir: str, seed: int = 2024) -> DataFrame:
+    """The reproducible city picked for each customer without one."""
+    s = load_sales_sources(spark, source_dir)
+    return (_assign_hashed_city(s.customers, s.cities, seed)
+            .where("assigned").select("customer_id", "city_id"))
+
+
+def assign_random_city(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A uniformly random catalog city for each customer without one; the
+    result is stored before it is returned, since random draws depend on the
+    partitioning."""
+    s = load_sales_sources(spark, source_dir)
+    filled = _assign_random_city(s.customers, s.cities, seed).select("customer_id", "city_id", "assigned")
+    return new_store(spark, "random-city").save(filled, "customer_city")
+
+
+# --- more reference SQL ---------------------------------------------------------
+
+LOAD_DIM_PRODUCT_SQL = """
+WITH norm AS (
+  SELECT product_id, coalesce(nullif(trim(category), ''), 'SIN CATEGORIA') AS cat FROM products
+),
+members AS (SELECT upper(cat) AS ukey, min(cat) AS name FROM norm GROUP BY 1)
+SELECT p.product_id, p.description, p.unit_price, m.name AS category
+FROM products p JOIN norm n USING (product_id) JOIN members m ON m.ukey = upper(n.cat)
+"""
+
+SINK_PARTITIONED_FACT_SQL = f"""
+SELECT year(date)::INT AS year, count(*)::BIGINT AS fact_rows, sum(quantity)::BIGINT AS quantity,
+       sum(amount)::DECIMAL(38,6) AS amount
+FROM ({FACT_ROWS_SQL}) GROUP BY 1
+"""
+
+TOP_PRODUCT_REFRESH_SQL = TOP_PRODUCT_PER_CELL_SQL
+
+# Cities numbered by id and the md5-based pick for each customer.
+_FILLED_CUSTOMERS_SQL = """
+WITH numbered AS (SELECT city_id, row_number() OVER (ORDER BY city_id) AS no FROM cities),
+n AS (SELECT count(*) AS n FROM cities),
+picked AS (
+  SELECT c.*, CASE WHEN c.city_id IS NULL THEN
+      1 + (('0x' || substr(md5('{seed}:' || c.customer_id::VARCHAR), 1, 15))::BIGINT % (SELECT n FROM n))
+    END AS pick
+  FROM customers c
+)
+SELECT p.customer_id, p.first_name, p.last_name, p.email, p.phone,
+       coalesce(p.city_id, nb.city_id) AS city_id, p.pick IS NOT NULL AS assigned
+FROM picked p LEFT JOIN numbered nb ON nb.no = p.pick
+"""
+
+CUSTOMER_CITY_FILL_SQL = f"""
+SELECT customer_id, city_id, assigned FROM ({_FILLED_CUSTOMERS_SQL.format(seed=42)})
+"""
+
+ASSIGN_HASHED_CITY_SQL = f"""
+SELECT customer_id, city_id FROM ({_FILLED_CUSTOMERS_SQL.format(seed=2024)}) WHERE assigned
+"""
+
+END_TO_END_BUILD_SQL = f"""
+WITH customers AS ({_FILLED_CUSTOMERS_SQL.format(seed=42)})
+SELECT * FROM ({TOP_PRODUCT_PER_CELL_SQL})
+"""
