@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimsmith.operators.joins import bounded_broadcast
 
 
 def check_unique(df: DataFrame, table: str, column: str, primary: bool = True) -> DataFrame:
@@ -89,4 +88,4 @@ def count_missing(df: DataFrame, column: str, out: str = "missing") -> DataFrame
 def orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     """Child rows whose non-NULL ``on`` value has no parent."""
     return child.where(F.col(on).isNotNull()).join(
-        bounded_broadcast(parent.select(on).distinct()), on, "left_anti")
+        parent.select(on).distinct(), on, "left_anti")

@@ -1,8 +1,10 @@
 """Lookups and joins between extracts, catalogs and dimensions.
 
-Small sides are broadcast only after their size is checked
-(:func:`bounded_broadcast`); beyond the bound the join stays a shuffle join,
-where adaptive execution can still split skewed keys.
+No join here forces a strategy.  Spark broadcasts a side only when its size
+is known to be under ``spark.sql.autoBroadcastJoinThreshold``: from file
+statistics when planning, or from the measured shuffle output when adaptive
+execution re-plans at run time.  Larger sides join by shuffle, where
+adaptive execution splits skewed keys (a hot product or customer).
 """
 
 from __future__ import annotations
@@ -12,28 +14,13 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import UNKNOWN_PLACE, category_member, hashed_pick, space_trim
 
-# Largest row count a side may have to be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger side is returned
-    unmarked and joins by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lookup_with_fallback(places: DataFrame, lookup: DataFrame, country: str,
                          code_col: str = "province_code", out_col: str = "province") -> DataFrame:
     """Resolve ``<country>.<code>`` through ``lookup(code, name)``.
 
     An unknown code stays as the raw code; an empty code gives NULL.
     """
-    lk = bounded_broadcast(lookup.select(F.col("code").alias("_lk_code"), F.col("name").alias("_lk_name")))
+    lk = lookup.select(F.col("code").alias("_lk_code"), F.col("name").alias("_lk_name"))
     code = F.col(code_col)
     joined = places.join(lk, F.concat(F.lit(f"{country}."), code) == F.col("_lk_code"), "left")
     resolved = F.when((code.isNull()) | (code == ""), F.lit(None).cast("string")) \
@@ -54,7 +41,7 @@ def join_ci_name(cities: DataFrame, provinces: DataFrame) -> DataFrame:
     The city side is trimmed of spaces (tabs stay); the province side is
     compared as stored.  Adds ``province`` (trimmed) and ``province_id``.
     """
-    prov = bounded_broadcast(province_ids_by_name(provinces))
+    prov = province_ids_by_name(provinces)
     trimmed = cities.withColumn("province", space_trim("province"))
     return (trimmed.join(prov, F.upper(F.col("province")) == F.col("_pname"), "left")
             .drop("_pname"))
@@ -65,12 +52,13 @@ def lookup_scalar_key(df: DataFrame, dim: DataFrame, name_col: str, dim_name: st
     """Add the key of the dimension member whose name equals ``name_col``
     ignoring case.  No match gives NULL; a dimension with two members of one
     upper-cased name is rejected."""
-    members = dim.select(F.upper(F.col(dim_name)).alias("_uname"), F.col(dim_key))
-    dupes = members.groupBy("_uname").count().where("count > 1").limit(1).collect()
-    if dupes:
-        raise ValueError(f"dimension has several members named {dupes[0][0]!r}")
-    return (df.join(bounded_broadcast(members), F.upper(F.col(name_col)) == F.col("_uname"), "left")
-            .drop("_uname"))
+    members = (dim.groupBy(F.upper(F.col(dim_name)).alias("_uname"))
+               .agg(F.min(dim_key).alias(dim_key), F.count(F.lit(1)).alias("_members")))
+    joined = df.join(members, F.upper(F.col(name_col)) == F.col("_uname"), "left")
+    # Checked lazily, inside the job that uses the result.
+    check = F.when(F.col("_members") > 1, F.raise_error(
+        F.concat(F.lit("dimension has several members named "), F.col("_uname"))))
+    return joined.where(check.isNull()).drop("_uname", "_members")
 
 
 def normalize_category(products: DataFrame, col: str = "category") -> DataFrame:
@@ -91,7 +79,7 @@ def join_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -
     missing, drop out."""
     dated = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.col("order_date").alias("date"), "discount_pct")
-    prods = bounded_broadcast(products.select("product_id", "category"))
+    prods = products.select("product_id", "category")
     return (dedup_lines(lines)
             .join(dated, "order_id")
             .join(prods, "product_id")
@@ -107,9 +95,9 @@ def resolve_location(orders: DataFrame, customers: DataFrame, cities: DataFrame,
     ``city`` and ``unknown``.
     """
     cust = customers.select("customer_id", F.col("city_id").alias("_cust_city"))
-    cat = bounded_broadcast(cities.select(F.col("city_id").alias("_cat_city"),
-                                          space_trim("province").alias("_prov"),
-                                          F.col("name").alias("_city")))
+    cat = cities.select(F.col("city_id").alias("_cat_city"),
+                        space_trim("province").alias("_prov"),
+                        F.col("name").alias("_city"))
     j = (orders.join(cust, "customer_id", "left")
          .join(cat, F.col("_cust_city") == F.col("_cat_city"), "left"))
     known = F.col("_cat_city").isNotNull()
@@ -127,7 +115,7 @@ def resolve_parent_key(children: DataFrame, parents: DataFrame, parent_code: str
     Returns ``(matched, rejects)``: matched children carry ``parent_key``;
     rejects are the children whose parent code is blank, NULL or unknown.
     """
-    par = bounded_broadcast(parents.select(F.col(parents_code).alias("_pcode"), F.col(parent_key)))
+    par = parents.select(F.col(parents_code).alias("_pcode"), F.col(parent_key))
     joined = children.join(par, F.col(parent_code) == F.col("_pcode"), "left")
     matched = joined.where(F.col("_pcode").isNotNull()).drop("_pcode")
     rejects = (joined.where(F.col("_pcode").isNull()).drop("_pcode", parent_key)
@@ -138,8 +126,8 @@ def resolve_parent_key(children: DataFrame, parents: DataFrame, parent_code: str
 def snapshot_unit_price(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Copy each product's current unit price onto the lines; a line naming an
     unknown product fails the job."""
-    prods = bounded_broadcast(products.select(F.col("product_id").alias("_pid"), "unit_price",
-                                              F.lit(True).alias("_known")))
+    prods = products.select(F.col("product_id").alias("_pid"), "unit_price",
+                            F.lit(True).alias("_known"))
     joined = lines.drop("unit_price").join(prods, F.col("product_id") == F.col("_pid"), "left")
     checked = F.when(F.col("_known").isNull(),
                      F.raise_error(F.concat(F.lit("unknown product "), F.col("product_id").cast("string"))))
@@ -181,13 +169,13 @@ def assign_hashed_city(customers: DataFrame, cities: DataFrame, seed: int) -> Da
 
 def _numbered_cities(cities: DataFrame) -> DataFrame:
     from dimsmith.operators.keys import dense_ids
-    return dense_ids(cities.select("city_id"), "city_id", id_col="_city_no")
+    return dense_ids(cities.select("city_id"), "city_id", id_col="_city_no", small=True)
 
 
 def _fill_city(customers: DataFrame, numbered: DataFrame, pick) -> DataFrame:
     cols = customers.columns
     picked = customers.withColumn("_pick", F.when(F.col("city_id").isNull(), pick))
-    lk = bounded_broadcast(numbered.select(F.col("_city_no"), F.col("city_id").alias("_new_city")))
+    lk = numbered.select(F.col("_city_no"), F.col("city_id").alias("_new_city"))
     joined = picked.join(lk, F.col("_pick") == F.col("_city_no"), "left")
     return joined.select(
         *[(F.coalesce(F.col("city_id"), F.col("_new_city")).alias("city_id") if c == "city_id"
@@ -197,7 +185,7 @@ def _fill_city(customers: DataFrame, numbered: DataFrame, pick) -> DataFrame:
 
 def customers_with_city(customers: DataFrame, cities: DataFrame) -> DataFrame:
     """Customers whose city id names a catalog city, with the city's name."""
-    cat = bounded_broadcast(cities.select("city_id", F.col("name").alias("city")))
+    cat = cities.select("city_id", F.col("name").alias("city"))
     return customers.join(cat, "city_id").select("customer_id", "first_name", "city")
 
 

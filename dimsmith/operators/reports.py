@@ -61,8 +61,8 @@ def top_product_per_cell(star_rows: DataFrame) -> DataFrame:
 def product_units(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units per (product_id, description) over de-duplicated lines of known
     products."""
-    from dimsmith.operators.joins import bounded_broadcast, dedup_lines
-    prods = bounded_broadcast(products.select("product_id", "description"))
+    from dimsmith.operators.joins import dedup_lines
+    prods = products.select("product_id", "description")
     return (dedup_lines(lines.select("line_id", "product_id", "quantity"))
             .join(prods, "product_id")
             .groupBy("product_id", "description").agg(F.sum("quantity").alias("units")))
@@ -97,8 +97,7 @@ def best_product_overall(units: DataFrame) -> DataFrame:
 def city_with_most_customers(customers: DataFrame, cities: DataFrame) -> DataFrame:
     """City name with most customers (cities sharing a name pool; ties to the
     smallest name), else ('N/A', 0)."""
-    from dimsmith.operators.joins import bounded_broadcast
-    cat = bounded_broadcast(cities.select("city_id", F.col("name").alias("city")))
+    cat = cities.select("city_id", F.col("name").alias("city"))
     counts = (customers.select("city_id").join(cat, "city_id")
               .groupBy("city").agg(F.count(F.lit(1)).alias("total")))
     return one_row_or_default(counts, [F.desc("total"), F.asc("city")], (NOT_AVAILABLE, 0),

@@ -2,9 +2,10 @@
 and the province > canton > parish hierarchy built from SQL dumps or from
 hierarchy CSV rows.
 
-Catalogs have a fixed size (thousands of rows), so the per-parent sibling
-numbering uses windows; everything that grows (gazetteer lines) is filtered
-and de-duplicated with grouped aggregates first.
+The hierarchy has a fixed size (thousands of rows), so its sibling and level
+numbering uses windows.  The gazetteer grows with its input files, so its
+lines are filtered and de-duplicated with grouped aggregates and the city
+catalog is numbered with the distributed :func:`dense_ids`.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def parish_codes(parish_rows: DataFrame, cantons: DataFrame) -> DataFrame:
 
 
 def _numbered(df: DataFrame, level: str) -> DataFrame:
-    return dense_ids(df, "pos", id_col="seq").withColumn("level", F.lit(level))
+    return dense_ids(df, "pos", id_col="seq", small=True).withColumn("level", F.lit(level))
 
 
 def hierarchy_codes(canton_rows: DataFrame, parish_rows: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def _first_per_code(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _number_level(rows: DataFrame, id_col: str) -> DataFrame:
-    return dense_ids(rows, [F.col("code"), F.col("pos")], id_col=id_col)
+    return dense_ids(rows, [F.col("code"), F.col("pos")], id_col=id_col, small=True)
 
 
 def build_hierarchy(province_rows: DataFrame, canton_rows: DataFrame,

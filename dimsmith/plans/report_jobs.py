@@ -19,7 +19,6 @@ from dimsmith.operators.checks import count_missing
 from dimsmith.operators.clean import calendar_attributes as _calendar_attributes
 from dimsmith.operators.clean import net_line_amount as _net_line_amount
 from dimsmith.operators.joins import (
-    bounded_broadcast,
     customers_with_city as _customers_with_city,
     dedup_lines,
     join_order_lines as _join_order_lines,
@@ -56,13 +55,12 @@ def best_product_in_city_for(lines: DataFrame, products: DataFrame, orders: Data
                              customers: DataFrame, cities: DataFrame, city: str) -> DataFrame:
     """Best-selling product among customers of every city named ``city``
     (ignoring case), or (NULL, 'NO HAY VENTAS', 0)."""
-    wanted = bounded_broadcast(cities.where(F.lower(F.col("name")) == F.lower(F.lit(city)))
-                               .select("city_id"))
+    wanted = cities.where(F.lower(F.col("name")) == F.lower(F.lit(city))).select("city_id")
     custs = customers.join(wanted, "city_id").select("customer_id")
     ords = orders.join(custs, "customer_id").select("order_id")
     units = (dedup_lines(lines.select("line_id", "order_id", "product_id", "quantity"))
              .join(ords, "order_id")
-             .join(bounded_broadcast(products.select("product_id", "description")), "product_id")
+             .join(products.select("product_id", "description"), "product_id")
              .groupBy("product_id", "description").agg(F.sum("quantity").alias("units")))
     best = reports.one_row_or_default(units, [F.desc_nulls_last("units"), F.asc("product_id")],
                                       (None, reports.NO_SALES_PRODUCT, 0),
@@ -124,7 +122,7 @@ def basic_star(lines: DataFrame, orders: DataFrame, products: DataFrame) -> dict
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", F.col("order_date").alias("date"))
     fact = (dedup_lines(lines)
             .join(dated, "order_id")
-            .join(bounded_broadcast(times.select("date", "time_key")), "date")
+            .join(times.select("date", "time_key"), "date")
             .select("line_id", "product_id", "time_key", "order_id", "quantity"))
     fact = _dense_ids(fact, "line_id", id_col="sale_key")
     return {
@@ -149,9 +147,9 @@ def product_sales_for_month(spark: SparkSession, source_dir: str, month: int = 1
     over the earlier star, largest first."""
     tables = basic_star(_t(spark, source_dir, "order_lines"), _t(spark, source_dir, "order_headers"),
                         _t(spark, source_dir, "products"))
-    prods = bounded_broadcast(_t(spark, source_dir, "products").select("product_id", "description"))
+    prods = _t(spark, source_dir, "products").select("product_id", "description")
     times = tables["basic_time"].where(F.col("month") == month).select("time_key")
-    return (tables["basic_fact"].join(bounded_broadcast(times), "time_key")
+    return (tables["basic_fact"].join(times, "time_key")
             .join(prods, "product_id")
             .groupBy("description").agg(F.sum("quantity").alias("units"))
             .orderBy(F.desc_nulls_last("units"), F.asc_nulls_last("description")))

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from dimsmith import schemas
 from dimsmith.functions import UNKNOWN_PLACE, calendar_columns, category_member, net_amount
 from dimsmith.operators.joins import (
-    bounded_broadcast,
     dedup_lines,
     join_ci_name,
     lookup_scalar_key,
@@ -92,7 +91,8 @@ def time_members(orders: DataFrame, grain: str = "timestamp") -> DataFrame:
 def load_dim_time(target: DataFrame | None, orders: DataFrame, grain: str = "timestamp") -> DataFrame:
     """Insert unseen order dates; existing dates keep their keys and new ones
     get keys above every existing key, in date order."""
-    out = merge_insert_only(target, time_members(orders, grain), ["date"], "time_key", "date")
+    out = merge_insert_only(target, time_members(orders, grain), ["date"], "time_key", "date",
+                            dense=False)
     return out.select(*schemas.DIM_TIME.fieldNames())
 
 
@@ -109,7 +109,7 @@ def load_dim_category(target: DataFrame | None, products: DataFrame) -> DataFram
     members = category_members(products)
     out = merge_insert_only(target, members.drop("_uname"),
                             [lambda side: F.upper(F.col(f"{side}.name"))],
-                            "category_key", F.upper(F.col("name")))
+                            "category_key", F.upper(F.col("name")), small=True)
     return out.select(*schemas.DIM_CATEGORY.fieldNames())
 
 
@@ -164,7 +164,7 @@ def load_dim_location(target: DataFrame | None, cities: DataFrame,
     source = location_members(cities, provinces)
     out = merge_upsert(base, source, ["city_id"],
                        ["province_id", "canton_id", "parish_id", "province", "canton", "parish", "city"],
-                       surrogate="location_key", order_by="city_id")
+                       surrogate="location_key", order_by="city_id", small=True)
     return out.select(*schemas.DIM_LOCATION.fieldNames())
 
 
@@ -184,11 +184,10 @@ def order_keys(orders: DataFrame, customers: DataFrame, cities: DataFrame,
     dated = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "customer_id", "discount_pct", d.alias("_date"))
     cust = customers.select("customer_id", F.col("city_id").alias("_city"))
-    locs = bounded_broadcast(
-        dim_location.where(F.col("city_id").isNotNull())
-        .join(cities.select("city_id"), "city_id", "left_semi")
-        .select(F.col("city_id").alias("_loc_city"), "location_key"))
-    times = bounded_broadcast(dim_time.select(F.col("date").alias("_date"), "time_key"))
+    locs = (dim_location.where(F.col("city_id").isNotNull())
+            .join(cities.select("city_id"), "city_id", "left_semi")
+            .select(F.col("city_id").alias("_loc_city"), "location_key"))
+    times = dim_time.select(F.col("date").alias("_date"), "time_key")
     return (dated
             .join(cust, "customer_id", "left")
             .join(locs, F.col("_city") == F.col("_loc_city"), "left")
@@ -209,10 +208,9 @@ def fact_source(sources: SalesSources, star: Star, grain: str = "timestamp") ->
         "line_id", "order_id", "product_id", "quantity", "unit_price"))
     orders = order_keys(sources.order_headers, sources.customers, sources.cities,
                         star.dim_time, star.dim_location, grain)
-    prods = bounded_broadcast(
-        product_members(sources.products.select("product_id", "description", "unit_price", "category"),
-                        star.dim_category)
-        .select(F.col("product_id").alias("_pid"), "category_key"))
+    prods = (product_members(sources.products.select("product_id", "description", "unit_price", "category"),
+                             star.dim_category)
+             .select(F.col("product_id").alias("_pid"), "category_key"))
     joined = (lines.join(orders, "order_id")
               .join(prods, F.col("product_id") == F.col("_pid")))
     return (joined
@@ -236,8 +234,7 @@ def load_fact_sales(target: DataFrame | None, sources: SalesSources, star: Star,
         update += ["location_key"]
     out = merge_upsert(target, source.select(*[c for c in schemas.FACT_SALES.fieldNames() if c != "fact_key"]),
                        list(keys), update, surrogate="fact_key",
-                       order_by=["order_id", "product_id", "time_key", "location_key"],
-                       check_source=False)
+                       check_source=False, dense=False)
     return out.select(*schemas.FACT_SALES.fieldNames())
 
 
@@ -260,19 +257,31 @@ def check_warehouse(orders: DataFrame, star: Star, grain: str = "timestamp") ->
     * ``dates_missing``: distinct non-NULL order dates absent from dim_time;
     * ``undated_orders``: orders with a NULL date (reported, never loaded);
     * ``fact_empty``: 1 if there are orders but no fact rows.
+
+    Each check is a one-row aggregate; together they form one query.
     """
-    spark = orders.sparkSession
-    unknown = star.dim_location.where(F.col("location_key") == 0).limit(1).count()
+    unknown = star.dim_location.agg(
+        F.when(F.count_if(F.col("location_key") == 0) > 0, 0).otherwise(1).cast("long").alias("v"))
     dates = time_members(orders, grain).select("date")
-    missing = dates.join(star.dim_time.select("date"), "date", "left_anti").count()
-    counts = orders.agg(F.count(F.lit(1)).alias("n"),
-                        F.count_if(F.col("order_date").isNull()).alias("undated")).first()
-    fact_rows = star.fact_sales.limit(1).count()
-    rows = [("unknown_member", 0 if unknown else 1),
-            ("dates_missing", int(missing)),
-            ("undated_orders", int(counts["undated"])),
-            ("fact_empty", 1 if counts["n"] > 0 and fact_rows == 0 else 0)]
-    return spark.createDataFrame(rows, schemas.CHECK_RESULT)
+    missing = (dates.join(star.dim_time.select("date"), "date", "left_anti")
+               .agg(F.count(F.lit(1)).cast("long").alias("v")))
+    order_counts = orders.agg(F.count(F.lit(1)).alias("n"),
+                              F.count_if(F.col("order_date").isNull()).cast("long").alias("v"))
+    fact_present = star.fact_sales.limit(1).agg(F.count(F.lit(1)).alias("f"))
+    # fact_empty = max(has orders - has a fact row, 0), without joining one-row frames.
+    has_orders = order_counts.select((F.col("n") > 0).alias("o"))
+    rows = [unknown.select(F.lit("unknown_member").alias("check_name"), "v"),
+            missing.select(F.lit("dates_missing").alias("check_name"), "v"),
+            order_counts.select(F.lit("undated_orders").alias("check_name"), "v"),
+            has_orders.select(F.lit("fact_empty").alias("check_name"),
+                              F.col("o").cast("long").alias("v"))
+            .unionByName(fact_present.select(F.lit("fact_empty").alias("check_name"),
+                                             (-F.col("f")).cast("long").alias("v")))
+            .groupBy("check_name").agg(F.greatest(F.sum("v"), F.lit(0)).cast("long").alias("v"))]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.select("check_name", F.col("v").alias("violations"))
 
 
 def load_warehouse(store: TableStore, sources: SalesSources,
@@ -315,9 +324,9 @@ def fact_rows(star: Star) -> DataFrame:
     """The fact with its date, category name and location attributes:
     ``product_id, order_id, date, category, city_id, province, city,
     quantity, amount``."""
-    times = bounded_broadcast(star.dim_time.select("time_key", "date"))
-    cats = bounded_broadcast(star.dim_category.select("category_key", F.col("name").alias("category")))
-    locs = bounded_broadcast(star.dim_location.select("location_key", "city_id", "province", "city"))
+    times = star.dim_time.select("time_key", "date")
+    cats = star.dim_category.select("category_key", F.col("name").alias("category"))
+    locs = star.dim_location.select("location_key", "city_id", "province", "city")
     return (star.fact_sales
             .join(times, "time_key")
             .join(cats, "category_key")
@@ -329,10 +338,10 @@ def join_star(star: Star) -> DataFrame:
     """Fact rows joined to all four dimensions, with the product description
     and the calendar year and month.  The category is the one named by the
     fact's own category key."""
-    prods = bounded_broadcast(star.dim_product.select("product_id", F.col("description").alias("product")))
-    times = bounded_broadcast(star.dim_time.select("time_key", "date", "year", "month"))
-    cats = bounded_broadcast(star.dim_category.select("category_key", F.col("name").alias("category")))
-    locs = bounded_broadcast(star.dim_location.select("location_key", "province", "city"))
+    prods = star.dim_product.select("product_id", F.col("description").alias("product"))
+    times = star.dim_time.select("time_key", "date", "year", "month")
+    cats = star.dim_category.select("category_key", F.col("name").alias("category"))
+    locs = star.dim_location.select("location_key", "province", "city")
     return (star.fact_sales
             .join(times, "time_key").join(prods, "product_id")
             .join(cats, "category_key").join(locs, "location_key")

@@ -16,7 +16,6 @@ from dimsmith.operators import reports
 from dimsmith.operators.clean import add_column_if_missing
 from dimsmith.operators.joins import assign_hashed_city as _assign_hashed_city
 from dimsmith.operators.joins import assign_random_city as _assign_random_city
-from dimsmith.operators.joins import bounded_broadcast
 from dimsmith.plans import warehouse as wh
 from dimsmith.plans.warehouse import (
     Star,
@@ -117,6 +116,9 @@ FROM lines l JOIN ords o ON o.order_id = l.order_id JOIN prods p ON p.product_id
 GROUP BY l.product_id, l.order_id, o.order_date, p.category, o.city_id, o.province, o.city
 """
 
+# What a load publishes, as fact rows.
+WAREHOUSE_LOAD_SQL = FACT_ROWS_SQL
+
 # Units per cell and product description over the fact rows.
 UNITS_BY_CELL_SQL = f"""
 WITH fact AS ({FACT_ROWS_SQL})
@@ -193,7 +195,7 @@ def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension with each product's category member name."""
     _, star = build_star(spark, load_sales_sources(spark, source_dir))
     cats = star.dim_category.select("category_key", F.col("name").alias("category"))
-    return (star.dim_product.join(bounded_broadcast(cats), "category_key")
+    return (star.dim_product.join(cats, "category_key")
             .select("product_id", "description", "unit_price", "category"))
 
 
