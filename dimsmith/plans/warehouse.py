@@ -285,16 +285,20 @@ def check_warehouse(orders: DataFrame, star: Star, grain: str = "timestamp") ->
 
 
 def load_warehouse(store: TableStore, sources: SalesSources,
-                   fact_keys: tuple = FACT_KEYS_DEFAULT, grain: str = "timestamp") -> Star:
+                   fact_keys: tuple = FACT_KEYS_DEFAULT, grain: str = "timestamp",
+                   also_commit: dict[str, DataFrame] | None = None) -> Star:
     """Load (or reload) the whole star from ``sources`` into ``store``.
 
     Dimensions are staged first and read back, so the fact load starts from
     written tables instead of recomputing them.  The staged star is checked
-    and committed only when no failing check has violations.
+    and committed only when no failing check has violations; tables in
+    ``also_commit`` (such as a run-log entry) are committed with it.
     """
     spark = sources.order_lines.sparkSession
     current = read_star(store)
     staged: dict[str, str] = {}
+    for name, df in (also_commit or {}).items():
+        staged[name] = store.stage(df, name)
 
     def stage(df: DataFrame, name: str) -> DataFrame:
         staged[name] = store.stage(df, name)

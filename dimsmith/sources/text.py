@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,6 +26,10 @@ from dimsmith.functions import strip_ws
 
 GAZETTEER_MIN_FIELDS = 19
 
+# The archive reader runs in Python workers; shipping this module's functions
+# by value lets executors run it without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Bits of monotonically_increasing_id that hold the row index within a partition.
 _ROW_BITS = (1 << 33) - 1
 
