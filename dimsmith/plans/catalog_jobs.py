@@ -23,6 +23,7 @@ from dimsmith.operators.clean import (
     parse_coordinates as _parse_coordinates,
     strip_values,
 )
+from dimsmith.operators.joins import join_ci_name as _join_ci_name
 from dimsmith.operators.joins import resolve_parent_key as _resolve_parent_key
 from dimsmith.plans import catalog
 from dimsmith.plans.warehouse import ensure_unknown_member as _ensure_unknown_member
@@ -179,6 +180,13 @@ def filter_valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return _filter_valid_rows(rows, ["code", "name"]).select("pos", "code", "canton_code", "name")
 
 
+def join_ci_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each catalog city linked to a province by name, ignoring case but not
+    accents."""
+    linked = _join_ci_name(read_table(spark, source_dir, "cities"), read_table(spark, source_dir, "provinces"))
+    return linked.select("city_id", "province", "province_id")
+
+
 def distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (province, city) location members of the city catalog."""
     cities = read_table(spark, source_dir, "cities")
@@ -304,6 +312,13 @@ SELECT row_number() OVER (ORDER BY coalesce(province, ''), name)::BIGINT AS city
 FROM ({_FIRST_PLACES_SQL})
 """
 
+JOIN_CI_NAME_SQL = """
+SELECT c.city_id, trim(c.province) AS province, p.province_id
+FROM cities c
+LEFT JOIN (SELECT upper(name) AS u, min(province_id) AS province_id FROM provinces GROUP BY 1) p
+  ON p.u = upper(trim(c.province))
+"""
+
 DISTINCT_MEMBERS_SQL = "SELECT DISTINCT trim(province) AS province, name AS city FROM cities"
 
 FILTER_VALID_ROWS_SQL = """

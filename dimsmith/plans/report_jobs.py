@@ -31,6 +31,8 @@ from dimsmith.plans.warehouse import load_dim_category, time_members
 from dimsmith.session import scratch_path
 from dimsmith.sources.extracts import read_table
 from dimsmith.storage import TableStore
+from dimsmith.plans.warehouse_jobs import TOP_PRODUCT_PER_CELL_SQL as _TOP_PRODUCT_PER_CELL_SQL
+from dimsmith.plans.warehouse_jobs import top_product_per_cell as _top_product_per_cell
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -101,8 +103,7 @@ LOOKUP_CALLS = [(1, dt.date(2023, 12, 24), "deportes", "DESCONOCIDA"),
 
 def top_product_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best-seller lookups over a freshly loaded star's per-cell result."""
-    from dimsmith.plans.warehouse_jobs import top_product_per_cell
-    best = top_product_per_cell(spark, source_dir)
+    best = _top_product_per_cell(spark, source_dir)
     frames = [top_product_lookup_for(best, day, cat, city).select(F.lit(no).alias("call_no"), "*")
               for no, day, cat, city in LOOKUP_CALLS]
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -388,3 +389,21 @@ JOIN products p ON p.product_id = l.product_id
 WHERE month(o.order_date) = 1
 GROUP BY p.description
 """
+
+# Lookups of the example calls over the best-seller result.
+_TOP_PRODUCT_LOOKUP_TEMPLATE = """
+WITH best AS ({best}),
+calls AS (
+  SELECT 1 AS call_no, DATE '2023-12-24' AS day, 'deportes' AS category, 'DESCONOCIDA' AS city
+  UNION ALL SELECT 2, DATE '2023-12-24', 'deportes', 'Ninguna'
+),
+hits AS (
+  SELECT c.call_no, b.product, b.units,
+         row_number() OVER (PARTITION BY c.call_no ORDER BY b.units DESC NULLS LAST, b.product NULLS LAST) AS rn
+  FROM calls c JOIN best b
+    ON b.date::DATE = c.day AND lower(b.category) = lower(c.category) AND lower(b.city) = lower(c.city)
+)
+SELECT c.call_no::INT AS call_no, coalesce(h.product, 'N/A') AS product, coalesce(h.units, 0)::BIGINT AS units
+FROM calls c LEFT JOIN hits h ON h.call_no = c.call_no AND h.rn = 1
+"""
+TOP_PRODUCT_LOOKUP_SQL = _TOP_PRODUCT_LOOKUP_TEMPLATE.replace("{best}", _TOP_PRODUCT_PER_CELL_SQL)
