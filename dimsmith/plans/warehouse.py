@@ -17,8 +17,10 @@ Data flow of the fact (the only table that grows with the order lines):
 * lines are de-duplicated on ``line_id`` (copies collapse map-side);
 * orders are resolved to a time key and a location key once per order;
 * lines join their order on ``order_id`` and are summed per
-  (product, order, time, location, category) on that same partitioning, so
-  the aggregation needs no second shuffle;
+  (product, order, time, location) on that same partitioning, so the
+  aggregation needs no second shuffle and a popular product is spread over
+  every task;
+* the summed rows then take their product's category key;
 * products, categories and the city catalog are broadcast after a size check.
 """
 
@@ -211,13 +213,17 @@ def fact_source(sources: SalesSources, star: Star, grain: str = "timestamp") ->
     prods = (product_members(sources.products.select("product_id", "description", "unit_price", "category"),
                              star.dim_category)
              .select(F.col("product_id").alias("_pid"), "category_key"))
-    joined = (lines.join(orders, "order_id")
-              .join(prods, F.col("product_id") == F.col("_pid")))
-    return (joined
-            .groupBy("order_id", "product_id", "time_key", "location_key", "category_key")
-            .agg(F.sum("quantity").alias("quantity"),
-                 F.sum(net_amount("quantity", "unit_price", "discount_pct")).cast(schemas.AMOUNT)
-                 .alias("amount")))
+    # Sum on the order partitioning first: joining products before the
+    # aggregation would leave it partitioned by product, and one popular
+    # product would then fall into a single task.
+    per_order = (lines.join(orders, "order_id")
+                 .groupBy("order_id", "product_id", "time_key", "location_key")
+                 .agg(F.sum("quantity").alias("quantity"),
+                      F.sum(net_amount("quantity", "unit_price", "discount_pct")).cast(schemas.AMOUNT)
+                      .alias("amount")))
+    return (per_order.join(prods, F.col("product_id") == F.col("_pid"))
+            .select("order_id", "product_id", "time_key", "location_key", "category_key",
+                    "quantity", "amount"))
 
 
 def load_fact_sales(target: DataFrame | None, sources: SalesSources, star: Star,
