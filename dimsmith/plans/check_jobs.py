@@ -88,17 +88,21 @@ def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile(lines: DataFrame, orders: DataFrame, fact: DataFrame) -> DataFrame:
     """Source gross, source net and warehouse net totals on one row, with the
-    net difference.  Each total is one global aggregate; the three one-row
-    results are put side by side without a join."""
+    net difference.
+
+    The lines are de-duplicated once and read once: gross sums every line,
+    net only the lines whose order exists.  The two one-row results (source
+    and warehouse) are put side by side without a join."""
     zero2, zero6 = F.lit(Decimal("0.00")), F.lit(Decimal("0.000000"))
-    d = dedup_lines(lines)
-    gross = d.agg(F.coalesce(F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")),
-                             zero2).cast("decimal(38,2)").alias("gross_source"))
-    net = (d.join(orders.select("order_id", "discount_pct"), "order_id")
-           .agg(F.coalesce(F.sum(net_amount("quantity", "unit_price", "discount_pct")), zero6)
-                .cast("decimal(38,6)").alias("net_source")))
+    with_order = orders.select("order_id", "discount_pct", F.lit(True).alias("_has_order"))
+    d = dedup_lines(lines).join(with_order, "order_id", "left")
+    source = d.agg(
+        F.coalesce(F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")),
+                   zero2).cast("decimal(38,2)").alias("gross_source"),
+        F.coalesce(F.sum(F.when(F.col("_has_order"), net_amount("quantity", "unit_price", "discount_pct"))),
+                   zero6).cast("decimal(38,6)").alias("net_source"))
     wh = fact.agg(F.coalesce(F.sum("amount"), zero6).cast("decimal(38,6)").alias("warehouse_net"))
-    g, n, w = gross.first()[0], net.first()[0], wh.first()[0]
+    (g, n), w = source.first(), wh.first()[0]
     spark = lines.sparkSession
     return spark.createDataFrame(
         [(g, n, w, n - w)],
