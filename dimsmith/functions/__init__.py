@@ -9,6 +9,8 @@ from dimsmith.functions.columns import (
     UNKNOWN_PLACE,
     calendar_columns,
     category_member,
+    discounted,
+    gross_amount,
     hashed_pick,
     net_amount,
     pad_number,
@@ -24,6 +26,8 @@ __all__ = [
     "UNKNOWN_PLACE",
     "calendar_columns",
     "category_member",
+    "discounted",
+    "gross_amount",
     "hashed_pick",
     "net_amount",
     "pad_number",

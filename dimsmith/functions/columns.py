@@ -74,6 +74,22 @@ def net_amount(quantity: Column | str, unit_price: Column | str,
     return (q * _col(unit_price) * factor * F.lit(Decimal("0.01"))).cast("decimal(38,6)")
 
 
+def discounted(gross: Column | str, discount_pct: Column | str) -> Column:
+    """A gross amount (sum of quantity x unit price over one order's lines)
+    after the order's percentage discount, exact, as decimal(38,6).
+
+    The discount is per order, so applying it to the order's summed gross
+    gives exactly the sum of the per-line :func:`net_amount` values.
+    """
+    factor = F.lit(Decimal(100)) - F.coalesce(_col(discount_pct), F.lit(Decimal("0.00")))
+    return (_col(gross) * factor * F.lit(Decimal("0.01"))).cast("decimal(38,6)")
+
+
+def gross_amount(quantity: Column | str, unit_price: Column | str) -> Column:
+    """quantity x unit price, exact (NULL when either is NULL)."""
+    return _col(quantity).cast("decimal(20,0)") * _col(unit_price)
+
+
 def hashed_pick(seed: int | str, key: Column | str, n: Column | int) -> Column:
     """A reproducible number in 1..n chosen by hashing ``'<seed>:<key>'``.
 

@@ -217,22 +217,22 @@ def sales_by_order_product_from(lines: DataFrame, orders: DataFrame, products: D
     """Units and net amount per (product, order, date, city, category)
     before any surrogate key: dated orders and known products required, the
     customer's catalog city optional (NULL otherwise)."""
-    from dimsmith.functions import net_amount
+    from dimsmith.functions import discounted, gross_amount
     dated = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.col("order_date").alias("date"), "discount_pct")
     located = _resolve_location(orders.select("order_id", "customer_id"), customers, cities) \
         .select("order_id", "city_id")
-    # Summed on the order partitioning before the product join, so a popular
-    # product never gathers its lines into one task.
-    per_order = (dedup_lines(lines.select("line_id", "order_id", "product_id", "quantity", "unit_price"))
-                 .join(dated, "order_id").join(located, "order_id")
-                 .groupBy("product_id", "order_id", "date", "city_id")
-                 .agg(F.sum("quantity").alias("quantity"),
-                      F.sum(net_amount("quantity", "unit_price", "discount_pct")).cast("decimal(38,6)")
-                      .alias("amount")))
+    # Summed per (order, product) before any join, so neither a popular
+    # product nor a large order gathers in one task; the per-order discount
+    # applies exactly to the summed gross.
+    per_pair = (dedup_lines(lines.select("line_id", "order_id", "product_id", "quantity", "unit_price"))
+                .groupBy("order_id", "product_id")
+                .agg(F.sum("quantity").alias("quantity"),
+                     F.sum(gross_amount("quantity", "unit_price")).alias("_gross")))
     cats = products.select("product_id", category_member("category").alias("category"))
-    return per_order.join(cats, "product_id").select(
-        "product_id", "order_id", "date", "city_id", "category", "quantity", "amount")
+    return (per_pair.join(dated, "order_id").join(located, "order_id").join(cats, "product_id")
+            .select("product_id", "order_id", "date", "city_id", "category", "quantity",
+                    discounted("_gross", "discount_pct").alias("amount")))
 
 
 def sales_by_order_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,12 +16,12 @@ Data flow of the fact (the only table that grows with the order lines):
 
 * lines are de-duplicated on ``line_id`` (copies collapse map-side);
 * orders are resolved to a time key and a location key once per order;
-* lines join their order on ``order_id`` and are summed per
-  (product, order, time, location) on that same partitioning, so the
-  aggregation needs no second shuffle and a popular product is spread over
-  every task;
-* the summed rows then take their product's category key;
-* products, categories and the city catalog are broadcast after a size check.
+* lines are summed per (order, product) with map-side partial sums, so
+  neither a popular product nor a large order gathers in one task;
+* the summed rows take their order's time and location keys and discount,
+  then their product's category key;
+* products, categories and the city catalog join as broadcasts when the
+  planner's size check allows, and as sort-merge joins otherwise.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith import schemas
-from dimsmith.functions import UNKNOWN_PLACE, calendar_columns, category_member, net_amount
+from dimsmith.functions import UNKNOWN_PLACE, calendar_columns, category_member, discounted, gross_amount
 from dimsmith.operators.joins import (
     dedup_lines,
     join_ci_name,
@@ -208,22 +208,22 @@ def fact_source(sources: SalesSources, star: Star, grain: str = "timestamp") ->
     """
     lines = dedup_lines(sources.order_lines.select(
         "line_id", "order_id", "product_id", "quantity", "unit_price"))
+    # Lines are summed per (order, product) before anything is joined: the
+    # shuffle spreads a popular product over its orders and a large order
+    # over its products, and map-side partial sums shrink both first.  The
+    # discount is per order, so it applies exactly to the summed gross.
+    per_pair = (lines.groupBy("order_id", "product_id")
+                .agg(F.sum("quantity").alias("quantity"),
+                     F.sum(gross_amount("quantity", "unit_price")).alias("_gross")))
     orders = order_keys(sources.order_headers, sources.customers, sources.cities,
                         star.dim_time, star.dim_location, grain)
     prods = (product_members(sources.products.select("product_id", "description", "unit_price", "category"),
                              star.dim_category)
              .select(F.col("product_id").alias("_pid"), "category_key"))
-    # Sum on the order partitioning first: joining products before the
-    # aggregation would leave it partitioned by product, and one popular
-    # product would then fall into a single task.
-    per_order = (lines.join(orders, "order_id")
-                 .groupBy("order_id", "product_id", "time_key", "location_key")
-                 .agg(F.sum("quantity").alias("quantity"),
-                      F.sum(net_amount("quantity", "unit_price", "discount_pct")).cast(schemas.AMOUNT)
-                      .alias("amount")))
-    return (per_order.join(prods, F.col("product_id") == F.col("_pid"))
-            .select("order_id", "product_id", "time_key", "location_key", "category_key",
-                    "quantity", "amount"))
+    return (per_pair.join(orders, "order_id")
+            .join(prods, F.col("product_id") == F.col("_pid"))
+            .select("order_id", "product_id", "time_key", "location_key", "category_key", "quantity",
+                    discounted("_gross", "discount_pct").cast(schemas.AMOUNT).alias("amount")))
 
 
 def load_fact_sales(target: DataFrame | None, sources: SalesSources, star: Star,
