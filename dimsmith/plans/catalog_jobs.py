@@ -231,7 +231,7 @@ def sink_sql_inserts(spark: SparkSession, source_dir: str) -> DataFrame:
                              CITY_SQL_TABLE, CITY_SQL_COLUMNS, "city_id", scratch_path(spark, "cities-sql"))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- SQL statements of what the jobs return -------------------------------
 
 # Gazetteer lines stripped and split on tab, at least 19 fields.
 _GAZ_FIELDS = """

@@ -123,7 +123,7 @@ def dim_location_members(spark: SparkSession, source_dir: str) -> DataFrame:
                              read_table(spark, source_dir, "provinces"))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- SQL statements of what the jobs return -------------------------------
 
 CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c}::VARCHAR AS value, count(*)::BIGINT AS occurrences "

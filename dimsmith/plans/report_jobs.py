@@ -247,7 +247,7 @@ def dense_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dense_ids(ids, "line_id", id_col="seq")
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- SQL statements of what the jobs return -------------------------------
 
 _PRODUCT_UNITS_SQL = """
 SELECT p.product_id, p.description, sum(l.quantity)::BIGINT AS units

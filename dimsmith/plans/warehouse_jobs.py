@@ -83,7 +83,7 @@ def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_province(fact_rows(star))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- SQL statements of what the jobs return -------------------------------
 
 # Fact rows of a load, straight from the extracts: lines once per line id,
 # dated orders and known products required, categories merged ignoring case,
@@ -289,7 +289,7 @@ def assign_random_city(spark: SparkSession, source_dir: str, seed: int = 42) ->
     return new_store(spark, "random-city").save(filled, "customer_city")
 
 
-# --- more reference SQL ---------------------------------------------------------
+# --- more SQL statements of what the jobs return --------------------------
 
 LOAD_DIM_PRODUCT_SQL = """
 WITH norm AS (

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the rows the SQL
+"""Every job with a SQL statement of its result returns exactly the rows the SQL
 returns over the same tables (run by DuckDB), at the smallest scale and on
 the copy of the tables with NULLs, repeated rows and repeated keys."""
 
