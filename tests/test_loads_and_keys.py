@@ -202,3 +202,62 @@ def test_dim_time_reload_adds_keys_above_existing(spark):
     assert by_date[dt.datetime(2024, 1, 1, 17, 30)]["time_key"] > max(old.values())
     assert by_date[dt.datetime(2024, 1, 1, 17, 30)]["weekday"] == "Monday   "
     assert by_date[dt.datetime(2024, 1, 1, 17, 30)]["quarter"] == 1
+
+
+def test_fact_rows_with_hot_keys_and_nulls(spark):
+    """Fact rows on built sources where one product and one order hold most
+    lines, with copied lines, NULL quantities, prices and discounts, a
+    missing product and an undated order, against a per-line computation."""
+    from decimal import Decimal as D
+
+    from dimsmith import schemas
+    from dimsmith.sources.extracts import SalesSources
+
+    day = dt.datetime(2024, 3, 5, 10, 0)
+    # Made-up rows: order 1 is the large order, product 7 the popular one.
+    orders = [(1, 10, None, day, D("12.50")), (2, 11, None, day, None), (3, 99, None, None, D("5.00")),
+              (4, 10, None, dt.datetime(2024, 3, 6), D("0.00"))]
+    lines = []
+    line_id = 1
+    for i in range(120):
+        lines.append((line_id, 1, 7, i % 5 + 1, D("3.25")))
+        line_id += 1
+    lines += [(line_id, 1, 8, None, D("9.99")), (line_id + 1, 1, 8, 2, None), (line_id + 2, 2, 7, 4, D("1.10")),
+              (line_id + 3, 3, 7, 1, D("2.00")), (line_id + 4, 4, 99, 1, D("1.00")), (line_id + 5, 4, 7, 3, D("0.33"))]
+    lines += lines[:10]  # copies of lines already present
+    products = [(7, "Hot", D("3.25"), "Hogar"), (8, "Cold", D("9.99"), " hogar ")]
+    customers = [(10, None, None, None, None, 100), (11, None, None, None, None, None)]
+    cities = [(100, "Villa", "Norte ", None, None, None)]
+    provinces = [(1, "01", "NORTE")]
+    src = SalesSources(
+        order_lines=spark.createDataFrame(lines, schemas.ORDER_LINES).repartition(3),
+        order_headers=spark.createDataFrame(orders, schemas.ORDERS),
+        products=spark.createDataFrame(products, schemas.PRODUCTS),
+        customers=spark.createDataFrame(customers, schemas.CUSTOMERS),
+        cities=spark.createDataFrame(cities, schemas.CITIES),
+        provinces=spark.createDataFrame(provinces, schemas.PROVINCES))
+    dim_time = wh.load_dim_time(None, src.order_headers)
+    dim_cat = wh.load_dim_category(None, src.products)
+    dim_loc = wh.load_dim_location(None, src.cities, src.provinces)
+    star = wh.Star(dim_time, dim_cat, None, dim_loc)
+    got = wh.fact_source(src, star).collect()
+
+    times = {r["date"]: r["time_key"] for r in dim_time.collect()}
+    locs = {r["city_id"]: r["location_key"] for r in dim_loc.collect()}
+    cust_city = {c[0]: c[5] for c in customers}
+    expected = {}
+    for lid, oid, pid, q, price in {ln[0]: ln for ln in lines}.values():
+        order = next(o for o in orders if o[0] == oid)
+        if order[3] is None or pid not in (7, 8):
+            continue
+        key = (oid, pid, times[order[3]], locs.get(cust_city.get(order[1]), 0))
+        units, amount = expected.get(key, (None, None))
+        if q is not None:
+            units = (units or 0) + q
+        if q is not None and price is not None:
+            net = (D(q) * price * (D(100) - (order[4] or D(0))) * D("0.01")).quantize(D("0.000001"))
+            amount = (amount or D(0)) + net
+        expected[key] = (units, amount)
+    assert len({r["category_key"] for r in got}) == 1
+    assert sorted(((r["order_id"], r["product_id"], r["time_key"], r["location_key"]),
+                   (r["quantity"], r["amount"])) for r in got) == sorted(expected.items())
