@@ -108,3 +108,13 @@ def sales_by_province(rows: DataFrame) -> DataFrame:
     """Net amount per province name, largest first (NULL totals last)."""
     return (rows.groupBy("province").agg(F.sum("amount").alias("total_amount"))
             .orderBy(F.desc_nulls_last("total_amount"), F.asc_nulls_last("province")))
+
+
+def sales_by_category_month(rows: DataFrame) -> DataFrame:
+    """Units and net amount per year, month and category of the fact rows
+    (``date, category, quantity, amount``), in calendar then category order."""
+    return (rows.groupBy(F.year("date").cast("int").alias("year"),
+                         F.month("date").cast("int").alias("month"), "category")
+            .agg(F.sum("quantity").alias("units"),
+                 F.sum("amount").cast("decimal(38,6)").alias("amount"))
+            .orderBy("year", "month", F.asc_nulls_last("category")))

@@ -83,6 +83,13 @@ def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_province(fact_rows(star))
 
 
+def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and net amount per category and calendar month of a fresh load:
+    the monthly roll-up above the per-cell best seller."""
+    _, star = build_star(spark, load_sales_sources(spark, source_dir))
+    return reports.sales_by_category_month(fact_rows(star))
+
+
 # --- SQL statements of what the jobs return -------------------------------
 
 # Fact rows of a load, straight from the extracts: lines once per line id,
@@ -146,6 +153,14 @@ WITH fact AS ({FACT_ROWS_SQL})
 SELECT province, sum(amount)::DECIMAL(38,6) AS total_amount FROM fact GROUP BY province
 """
 
+# Units and net amount per year, month and category.
+SALES_BY_CATEGORY_MONTH_SQL = f"""
+WITH fact AS ({FACT_ROWS_SQL})
+SELECT year(date)::INT AS year, month(date)::INT AS month, category,
+       sum(quantity)::BIGINT AS units, sum(amount)::DECIMAL(38,6) AS amount
+FROM fact GROUP BY 1, 2, 3
+"""
+
 JOIN_STAR_SQL = f"""
 WITH fact AS ({FACT_ROWS_SQL})
 SELECT f.product_id, f.order_id, f.date, year(f.date)::INT AS year, month(f.date)::INT AS month,
