@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.functions import net_amount
+from dimsmith.functions import discounted, gross_amount, net_amount
 from dimsmith.operators import checks
 from dimsmith.operators.joins import dedup_lines
 from dimsmith.plans.warehouse import check_warehouse as _check_warehouse
-from dimsmith.plans.warehouse import load_dim_location
+from dimsmith.plans.warehouse import Star, load_dim_location
 from dimsmith.plans.warehouse_jobs import FACT_ROWS_SQL, build_star
 from dimsmith.sources.extracts import load_sales_sources, read_table
 
@@ -117,6 +117,42 @@ def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile(sources.order_lines, sources.order_headers, star.fact_sales)
 
 
+def reconcile_by_day(lines: DataFrame, orders: DataFrame, star: Star) -> DataFrame:
+    """Per order day: source units and net amount (de-duplicated lines of
+    dated orders) beside the warehouse's, with the net difference, so a
+    failed reconciliation can be traced to the days that differ.
+
+    Lines are summed per order first (map-side partial sums), so only one
+    row per order meets the orders; the per-order discount applies exactly
+    to the order's summed gross.  Both sides end as one row per day and are
+    matched with a full outer join of those small results.
+    """
+    dated = orders.where(F.col("order_date").isNotNull()).select(
+        "order_id", F.to_date("order_date").alias("day"), "discount_pct")
+    per_order = (dedup_lines(lines.select("line_id", "order_id", "quantity", "unit_price"))
+                 .groupBy("order_id")
+                 .agg(F.sum("quantity").alias("_q"), F.sum(gross_amount("quantity", "unit_price")).alias("_g")))
+    source = (per_order.join(dated, "order_id").groupBy("day")
+              .agg(F.sum("_q").alias("source_units"),
+                   F.sum(discounted("_g", "discount_pct")).cast("decimal(38,6)").alias("source_net")))
+    days = star.dim_time.select("time_key", F.to_date("date").alias("day"))
+    warehouse = (star.fact_sales.join(days, "time_key").groupBy("day")
+                 .agg(F.sum("quantity").alias("warehouse_units"),
+                      F.sum("amount").cast("decimal(38,6)").alias("warehouse_net")))
+    zero6 = F.lit(Decimal("0.000000"))
+    return (source.join(warehouse, "day", "full_outer")
+            .select("day", "source_units", "source_net", "warehouse_units", "warehouse_net",
+                    (F.coalesce("source_net", zero6) - F.coalesce("warehouse_net", zero6))
+                    .cast("decimal(38,6)").alias("difference")))
+
+
+def check_reconcile_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconcile source and warehouse sales per order day after a fresh load."""
+    sources = load_sales_sources(spark, source_dir)
+    _, star = build_star(spark, sources)
+    return reconcile_by_day(sources.order_lines, sources.order_headers, star)
+
+
 def dim_location_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location members of the catalog (cities plus the unknown member)."""
     return load_dim_location(None, read_table(spark, source_dir, "cities"),
@@ -173,3 +209,23 @@ UNION ALL SELECT 'undated_orders', count(*) FILTER (WHERE order_date IS NULL) FR
 UNION ALL SELECT 'fact_empty', CASE WHEN (SELECT count(*) FROM order_headers) > 0
                                      AND (SELECT count(*) FROM ({FACT_ROWS_SQL})) = 0 THEN 1 ELSE 0 END
 """
+
+# Per order day: source and warehouse units and net amount, and the difference.
+CHECK_RECONCILE_BY_DAY_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, order_id, quantity, unit_price FROM order_lines),
+src AS (
+  SELECT o.order_date::DATE AS day, sum(l.quantity)::BIGINT AS source_units,
+         sum(l.quantity * l.unit_price * (100 - coalesce(o.discount_pct, 0)) * 0.01)::DECIMAL(38,6)
+           AS source_net
+  FROM lines l JOIN order_headers o ON o.order_id = l.order_id
+  WHERE o.order_date IS NOT NULL GROUP BY 1
+),
+wh AS (
+  SELECT date::DATE AS day, sum(quantity)::BIGINT AS warehouse_units,
+         sum(amount)::DECIMAL(38,6) AS warehouse_net
+  FROM ({FACT_ROWS_SQL}) GROUP BY 1
+)
+SELECT coalesce(s.day, w.day) AS day, s.source_units, s.source_net, w.warehouse_units, w.warehouse_net,
+       (coalesce(s.source_net, 0) - coalesce(w.warehouse_net, 0))::DECIMAL(38,6) AS difference
+FROM src s FULL JOIN wh w ON s.day = w.day
+"""
