@@ -65,7 +65,7 @@ class PartEncoder(dict):
         super().__init__()
         self._whole = {token: (rank,) for rank, token in enumerate(tokens)}
         self._pieces = SentencePieceProcessor(model_proto=piece_model(tokens))
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
 
     def __missing__(self, part: str) -> tuple[int, ...]:
         raw = part.encode()
@@ -74,10 +74,17 @@ class PartEncoder(dict):
         self[part] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def count(self, part: str) -> int:
+        return len(self[part])
+
+    def forget(self) -> None:
+        """Free the remembered parts when they have become many."""
         if len(self) > _REMEMBERED:
             self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, self._split(text))))
+
+    def encode(self, text: str) -> list[int]:
+        self.forget()
+        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
 
 
 def encoder(tokens: list[bytes]):

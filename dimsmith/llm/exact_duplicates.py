@@ -64,6 +64,19 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose copy of a text stays.
+
+    Of rows that repeat both ``doc_id`` and text, one stays.
+    """
+    winners = written(duplicate_winners(docs), "winners").select("text_sha256", "keep_id")
+    digest = F.sha2(bare_text(F.col("text")), 256)
+    named = docs.select(F.struct("*").alias("row"), digest.alias("digest"), F.col("doc_id").alias("id"))
+    stay = named.join(winners, (F.col("digest") == F.col("text_sha256")) & F.col("id").eqNullSafe(F.col("keep_id")),
+                      "left_semi")
+    return stay.dropDuplicates(["digest", "id"]).select("row.*")
+
+
 def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose texts differ in white space at most."""
     return exact_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -181,6 +181,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are first in their
+    group.  Rows that share a ``doc_id`` stay together if one of them stays."""
+    dropped = (near_duplicate_groups(docs, size, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+               .where("NOT kept").select("doc_id"))
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"), size=3, percent=85)
