@@ -39,20 +39,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 200, penalty: float = 1.0) -> np.ndarray:
+def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float = 1.0) -> np.ndarray:
     """Logistic regression by accelerated gradient descent; the bias comes last."""
     x = np.column_stack([x, np.ones(len(x), np.float32)])
     weights = np.zeros(x.shape[1], np.float32)
     weights[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
     if not 0 < y.sum() < len(y):
         return weights
-    shrink = np.append(np.full(x.shape[1] - 1, penalty, np.float32), 0)
+    shrink = np.full(x.shape[1], penalty, np.float32)
+    shrink[-1] = 0
     probe = np.ones(x.shape[1], np.float32)
     for _ in range(10):  # the largest curvature sets the step
-        probe = x.T @ (x @ (probe / np.linalg.norm(probe)))
-    step, ahead = 1 / (np.linalg.norm(probe) * 0.3 + penalty), weights
+        probe = (x @ (probe / np.float32(np.linalg.norm(probe)))) @ x
+    step, ahead = np.float32(1 / (np.linalg.norm(probe) * 0.3 + penalty)), weights
     for k in range(steps):
-        moved = ahead - step * (x.T @ (_sigmoid(x @ ahead) - y) + shrink * ahead)
+        moved = ahead - step * ((_sigmoid(x @ ahead) - y) @ x + shrink * ahead)
         ahead = moved + k / (k + 3) * (moved - weights)
         weights = moved
     return weights
