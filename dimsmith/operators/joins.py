@@ -191,5 +191,5 @@ def customers_with_city(customers: DataFrame, cities: DataFrame) -> DataFrame:
 
 def unreferenced_cities(cities: DataFrame, customers: DataFrame) -> DataFrame:
     """Catalog cities that no customer refers to yet."""
-    refs = customers.select("city_id").where(F.col("city_id").isNotNull())
+    refs = customers.select("city_id").where(F.col("city_id").isNotNull()).distinct()
     return cities.join(refs, "city_id", "left_anti").select("city_id", "name")

@@ -208,9 +208,11 @@ def load_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension with each product's category member name."""
-    _, star = build_star(spark, load_sales_sources(spark, source_dir))
-    cats = star.dim_category.select("category_key", F.col("name").alias("category"))
-    return (star.dim_product.join(cats, "category_key")
+    products = load_sales_sources(spark, source_dir).products
+    categories = load_dim_category(spark, source_dir)
+    loaded = _load_twice(spark, "dim_product", lambda cur: wh.load_dim_product(cur, products, categories))
+    cats = categories.select("category_key", F.col("name").alias("category"))
+    return (loaded.join(cats, "category_key")
             .select("product_id", "description", "unit_price", "category"))
 
 
@@ -257,8 +259,17 @@ def fill_customer_cities(store: TableStore, customers: DataFrame, cities: DataFr
                          seed: int = 42) -> DataFrame:
     """Give every customer without a city a reproducible catalog city and
     write the customers table (all its columns).  Returns the fill result
-    ``customer_id, city_id, assigned``."""
+    ``customer_id, city_id, assigned``.
+
+    A city that the store already holds for a customer stays, so a catalog
+    that has grown since moves nobody and no sale changes its location."""
     with_city = add_column_if_missing(customers, "city_id", "bigint")
+    published = store.read("customers")
+    if published is not None:
+        earlier = (published.where("city_id IS NOT NULL").groupBy("customer_id")
+                   .agg(F.min("city_id").alias("_earlier")))
+        with_city = (with_city.join(earlier, "customer_id", "left")
+                     .withColumn("city_id", F.coalesce("city_id", "_earlier")).select(*with_city.columns))
     filled = _assign_hashed_city(with_city, cities, seed)
     staged = store.stage(filled.drop("assigned"), "customers")
     result = store.stage(filled.select("customer_id", "city_id", "assigned"), "customer_city_fill")

@@ -91,25 +91,28 @@ class TableStore:
         return folder
 
     def commit(self, versions: dict[str, str]) -> None:
-        """Make the staged folders current for their tables, all at once."""
+        """Make the staged folders current for their tables, all at once.
+
+        A manifest continues the newest one.  If another writer has taken its
+        number meanwhile, it is made anew from that writer's tables."""
         fs = self._fs()
-        tables = dict(self.current())
-        tables.update(versions)
-        body = json.dumps({"tables": tables}, sort_keys=True).encode("utf-8")
-        tmp = f"{self.root}/_tmp-{uuid.uuid4().hex}.json"
-        out = fs.create(self._path(tmp), False)
-        try:
-            out.write(bytearray(body))
-        finally:
-            out.close()
         while True:
             manifests = self._manifests()
-            nxt = manifests[-1][0] + 1 if manifests else 1
-            target = f"{self.root}/{_MANIFEST_PREFIX}{nxt:010d}.json"
-            if fs.rename(self._path(tmp), self._path(target)):
+            number = manifests[-1][0] if manifests else 0
+            tables = json.loads(self._read_text(f"{self.root}/{manifests[-1][1]}"))["tables"] if manifests else {}
+            body = json.dumps({"tables": {**tables, **versions}}, sort_keys=True).encode("utf-8")
+            tmp = self._path(f"{self.root}/_tmp-{uuid.uuid4().hex}.json")
+            out = fs.create(tmp, False)
+            try:
+                out.write(bytearray(body))
+            finally:
+                out.close()
+            target = self._path(f"{self.root}/{_MANIFEST_PREFIX}{number + 1:010d}.json")
+            if not fs.exists(target) and fs.rename(tmp, target):
                 return
-            if not fs.exists(self._path(tmp)):
-                raise RuntimeError(f"manifest commit lost its temporary file {tmp}")
+            fs.delete(tmp, False)
+            if not fs.exists(target):
+                raise RuntimeError(f"cannot write the manifest {target}")
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Stage and commit one table; returns the committed version."""

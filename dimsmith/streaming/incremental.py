@@ -53,7 +53,7 @@ def incremental_fact_load(store: TableStore, sources: SalesSources, process: str
 
     With no mark every order loads.  The recorded mark is ``new_mark`` or,
     by default, the latest order date loaded (the high-water mark), so it is
-    always comparable with order dates.  Returns the fact rows of the loaded
+    always comparable with order dates; it never moves back.  Returns the fact rows of the loaded
     orders.
     """
     spark = sources.order_lines.sparkSession
@@ -64,7 +64,7 @@ def incremental_fact_load(store: TableStore, sources: SalesSources, process: str
         orders = orders.where(F.col("order_date") > F.lit(mark - lookback))
     if new_mark is None:
         high = orders.agg(F.max("order_date")).first()[0]
-        new_mark = high if high is not None else mark
+        new_mark = max((at for at in (high, mark) if at is not None), default=None)
     log_after = mark_run(log, process, new_mark, spark)
     load_warehouse(store, sources.with_(order_headers=orders), also_commit={RUN_LOG: log_after})
     loaded = orders.where(F.col("order_date").isNotNull()).select("order_id")

@@ -32,6 +32,7 @@ from dimsmith.sources.extracts import SalesSources
 from dimsmith.storage import TableStore
 
 EPOCH_TABLE = "stream_progress"
+EPOCH_SCHEMA = schemas.StructType().add("stream", "string").add("epoch", "long")
 
 
 def load_static_dimensions(store: TableStore, sources: SalesSources) -> Star:
@@ -85,21 +86,25 @@ def add_to_fact(target: DataFrame, batch: DataFrame) -> DataFrame:
     return out.select(*schemas.FACT_SALES.fieldNames())
 
 
-def process_batch(store: TableStore, sources: SalesSources, batch: DataFrame, epoch_id: int) -> None:
-    """Add one micro-batch of new order lines to the fact, once per epoch."""
+def process_batch(store: TableStore, sources: SalesSources, batch: DataFrame, epoch_id: int,
+                  stream: str = "") -> None:
+    """Add one micro-batch of new order lines to the fact, once per epoch of
+    its ``stream``."""
     spark = batch.sparkSession
-    done = store.read(EPOCH_TABLE)
-    if done is not None:
-        last = done.agg(F.max("epoch")).first()[0]
-        if last is not None and epoch_id <= last:
-            return
+    done = store.read(EPOCH_TABLE, EPOCH_SCHEMA)
+    last = done.where(F.col("stream") == stream).agg(F.max("epoch")).first()[0]
+    if last is not None and epoch_id <= last:
+        # The batch must still be read, or the de-duplication state is not saved.
+        batch.write.format("noop").mode("overwrite").save()
+        return
     star = read_star(store)
     target = star.fact_sales
     if target is None:
         target = spark.createDataFrame([], schemas.FACT_SALES)
     rows = fact_source(sources.with_(order_lines=batch), star)
     new_fact = add_to_fact(target, rows.select(*[c for c in schemas.FACT_SALES.fieldNames() if c != "fact_key"]))
-    progress = spark.createDataFrame([(epoch_id,)], "epoch long")
+    progress = done.where(F.col("stream") != stream).union(
+        spark.createDataFrame([(stream, epoch_id)], EPOCH_SCHEMA))
     store.commit({"fact_sales": store.stage(new_fact, "fact_sales"),
                   EPOCH_TABLE: store.stage(progress, EPOCH_TABLE)})
 
@@ -109,16 +114,16 @@ def run_order_stream(spark: SparkSession, store: TableStore, sources: SalesSourc
     """Consume every order-line file available under ``lines_path`` and stop.
 
     Call again after a stop (or when new files arrive) with the same
-    ``checkpoint``: the stream resumes where it stopped.
+    ``checkpoint``: the stream resumes where it stopped.  The dimensions are
+    refreshed at every start, so lines of orders that are new since then count.
     """
-    if read_star(store).dim_time is None:
-        load_static_dimensions(store, sources)
+    load_static_dimensions(store, sources)
     stream = (spark.readStream.schema(schemas.ORDER_LINES)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(lines_path)
               .dropDuplicates(["line_id"]))
     query = (stream.writeStream
-             .foreachBatch(lambda df, epoch: process_batch(store, sources, df, epoch))
+             .foreachBatch(lambda df, epoch: process_batch(store, sources, df, epoch, checkpoint))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
