@@ -62,10 +62,18 @@ def product_units(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units per (product_id, description) over de-duplicated lines of known
     products."""
     from dimsmith.operators.joins import dedup_lines
-    prods = products.select("product_id", "description")
-    return (dedup_lines(lines.select("line_id", "product_id", "quantity"))
-            .join(prods, "product_id")
-            .groupBy("product_id", "description").agg(F.sum("quantity").alias("units")))
+    return sum_per_product(dedup_lines(lines.select("line_id", "product_id", "quantity")), products)
+
+
+def sum_per_product(lines: DataFrame, products: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Units per ``by`` columns, product_id and description.
+
+    Lines are summed before they meet the products, so a popular product
+    travels as one partial sum per task and not as all its lines.
+    """
+    summed = lines.groupBy(*by, "product_id").agg(F.sum("quantity").alias("units"))
+    return (summed.join(products.select("product_id", "description"), "product_id")
+            .groupBy(*by, "product_id", "description").agg(F.sum("units").alias("units")))
 
 
 def top_products(units: DataFrame, k: int = 10) -> DataFrame:

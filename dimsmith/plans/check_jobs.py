@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.functions import discounted, gross_amount, net_amount
+from dimsmith.functions import discounted, gross_amount
 from dimsmith.operators import checks
 from dimsmith.operators.joins import dedup_lines
 from dimsmith.plans.warehouse import check_warehouse as _check_warehouse
@@ -90,24 +90,20 @@ def reconcile(lines: DataFrame, orders: DataFrame, fact: DataFrame) -> DataFrame
     """Source gross, source net and warehouse net totals on one row, with the
     net difference.
 
-    The lines are de-duplicated once and read once: gross sums every line,
-    net only the lines whose order exists.  The two one-row results (source
-    and warehouse) are put side by side without a join."""
-    zero2, zero6 = F.lit(Decimal("0.00")), F.lit(Decimal("0.000000"))
+    The lines are de-duplicated and summed per order before they meet the
+    orders.  Gross sums every line, net only the lines whose order exists; an
+    order's discount applies exactly to its summed gross."""
+    per_order = (dedup_lines(lines.select("line_id", "order_id", "quantity", "unit_price"))
+                 .groupBy("order_id").agg(F.sum(gross_amount("quantity", "unit_price")).alias("_gross")))
     with_order = orders.select("order_id", "discount_pct", F.lit(True).alias("_has_order"))
-    d = dedup_lines(lines).join(with_order, "order_id", "left")
-    source = d.agg(
-        F.coalesce(F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")),
-                   zero2).cast("decimal(38,2)").alias("gross_source"),
-        F.coalesce(F.sum(F.when(F.col("_has_order"), net_amount("quantity", "unit_price", "discount_pct"))),
-                   zero6).cast("decimal(38,6)").alias("net_source"))
-    wh = fact.agg(F.coalesce(F.sum("amount"), zero6).cast("decimal(38,6)").alias("warehouse_net"))
-    (g, n), w = source.first(), wh.first()[0]
-    spark = lines.sparkSession
-    return spark.createDataFrame(
-        [(g, n, w, n - w)],
-        "gross_source decimal(38,2), net_source decimal(38,6), warehouse_net decimal(38,6), "
-        "difference decimal(38,6)")
+    source = per_order.join(with_order, "order_id", "left").agg(
+        F.sum("_gross").cast("decimal(38,2)").alias("gross_source"),
+        F.sum(F.when(F.col("_has_order"), discounted("_gross", "discount_pct"))).alias("net_source"))
+    row = [*source.first(), fact.agg(F.sum("amount")).first()[0]]
+    totals = lines.sparkSession.createDataFrame(
+        [[value or Decimal(0) for value in row]],
+        "gross_source decimal(38,2), net_source decimal(38,6), warehouse_net decimal(38,6)")
+    return totals.withColumn("difference", (F.col("net_source") - F.col("warehouse_net")).cast("decimal(38,6)"))
 
 
 def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,21 +53,23 @@ def top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame
     return reports.top_products(units, k)
 
 
-def best_product_in_city_for(lines: DataFrame, products: DataFrame, orders: DataFrame,
-                             customers: DataFrame, cities: DataFrame, city: str) -> DataFrame:
-    """Best-selling product among customers of every city named ``city``
-    (ignoring case), or (NULL, 'NO HAY VENTAS', 0)."""
-    wanted = cities.where(F.lower(F.col("name")) == F.lower(F.lit(city))).select("city_id")
-    custs = customers.join(wanted, "city_id").select("customer_id")
-    ords = orders.join(custs, "customer_id").select("order_id")
-    units = (dedup_lines(lines.select("line_id", "order_id", "product_id", "quantity"))
-             .join(ords, "order_id")
-             .join(products.select("product_id", "description"), "product_id")
-             .groupBy("product_id", "description").agg(F.sum("quantity").alias("units")))
-    best = reports.one_row_or_default(units, [F.desc_nulls_last("units"), F.asc("product_id")],
-                                      (None, reports.NO_SALES_PRODUCT, 0),
-                                      ["product_id", "description", "units"])
-    return best.select(F.lit(city).alias("city_param"), "*")
+def best_products_in_cities(lines: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame,
+                            cities: DataFrame, names: list[str]) -> DataFrame:
+    """For each of ``names``, the best-selling product among customers of every
+    city of that name (ignoring case), or (NULL, 'NO HAY VENTAS', 0).  The
+    lines are read once for all names."""
+    asked = lines.sparkSession.createDataFrame([(n,) for n in dict.fromkeys(names)], "city_param string")
+    wanted = (cities.join(asked, F.lower("name") == F.lower("city_param")).select("city_id", "city_param"))
+    custs = customers.join(wanted, "city_id").select("customer_id", "city_param")
+    ords = orders.join(custs, "customer_id").select("order_id", "city_param")
+    sold = dedup_lines(lines.select("line_id", "order_id", "product_id", "quantity")).join(ords, "order_id")
+    best = reports.best_by(reports.sum_per_product(sold, products, ("city_param",)), ["city_param"], "units",
+                           "product_id", ["product_id", "description", "units"])
+    answered = asked.join(best.withColumn("_sold", F.lit(True)), "city_param", "left")
+    none = F.col("_sold").isNull()
+    return answered.select("city_param", "product_id",
+                           F.when(none, reports.NO_SALES_PRODUCT).otherwise(F.col("description")).alias("description"),
+                           F.when(none, F.lit(0)).otherwise(F.col("units")).cast("long").alias("units"))
 
 
 def best_product_in_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,10 +77,9 @@ def best_product_in_city(spark: SparkSession, source_dir: str) -> DataFrame:
     and a name no city has."""
     cities = _t(spark, source_dir, "cities")
     row = cities.where(F.col("city_id") == 7).select(F.upper("name")).first()
-    params = ([row[0]] if row else []) + ["Ciudad Inexistente"]
+    names = ([row[0]] if row else []) + ["Ciudad Inexistente"]
     args = [_t(spark, source_dir, n) for n in ("order_lines", "products", "order_headers", "customers")]
-    frames = [best_product_in_city_for(*args, cities, p) for p in params]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return best_products_in_cities(*args, cities, names)
 
 
 def city_with_most_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,14 +146,11 @@ def build_basic_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_sales_for_month(spark: SparkSession, source_dir: str, month: int = 1) -> DataFrame:
     """Units per product description for one month number across all years,
-    over the earlier star, largest first."""
-    tables = basic_star(_t(spark, source_dir, "order_lines"), _t(spark, source_dir, "order_headers"),
-                        _t(spark, source_dir, "products"))
-    prods = _t(spark, source_dir, "products").select("product_id", "description")
-    times = tables["basic_time"].where(F.col("month") == month).select("time_key")
-    return (tables["basic_fact"].join(times, "time_key")
-            .join(prods, "product_id")
-            .groupBy("description").agg(F.sum("quantity").alias("units"))
+    largest first."""
+    orders = _t(spark, source_dir, "order_headers").where(F.month("order_date") == month).select("order_id")
+    lines = _t(spark, source_dir, "order_lines").select("line_id", "order_id", "product_id", "quantity")
+    units = reports.sum_per_product(dedup_lines(lines).join(orders, "order_id"), _t(spark, source_dir, "products"))
+    return (units.groupBy("description").agg(F.sum("units").alias("units"))
             .orderBy(F.desc_nulls_last("units"), F.asc_nulls_last("description")))
 
 
