@@ -15,6 +15,7 @@ from dimsmith.functions.columns import (
     net_amount,
     pad_number,
     parse_decimal_text,
+    plain_number,
     space_trim,
     sql_literal,
     strip_ws,
@@ -32,6 +33,7 @@ __all__ = [
     "net_amount",
     "pad_number",
     "parse_decimal_text",
+    "plain_number",
     "space_trim",
     "sql_literal",
     "strip_ws",

@@ -113,12 +113,19 @@ def parse_decimal_text(c: Column | str) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
+def plain_number(c: Column | str) -> Column:
+    """A number as decimal text, all digits kept and never with an exponent."""
+    text = _col(c).cast("string")
+    digits = F.format_string("%.330f", text.try_cast("double"))
+    return F.when(text.contains("E"), F.regexp_replace(digits, r"(\.\d+?)0*$", "$1")).otherwise(text)
+
+
 def sql_literal(c: Column | str, numeric: bool = False) -> Column:
     """A value as an SQL literal: NULL bare, numbers bare, text single-quoted
     with inner quotes doubled."""
     col = _col(c)
     if numeric:
-        body = col.cast("string")
+        body = plain_number(col)
     else:
         body = F.concat(F.lit("'"), F.replace(col.cast("string"), F.lit("'"), F.lit("''")), F.lit("'"))
     return F.when(col.isNull(), F.lit("NULL")).otherwise(body)

@@ -112,9 +112,25 @@ def city_catalog_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def load_zip_lines(store: TableStore, path: str) -> DataFrame:
+    """Store what all archives hold as ``zip_rows``, and those without a text
+    member as ``zip_errors``.  Returns the numbered text lines."""
+    read = store.save(txt.scan_zip_text(store.spark, path), "zip_rows")
+    store.save(read.where("error IS NOT NULL").select("archive", "error"), "zip_errors")
+    return read.where("error IS NULL").drop("error")
+
+
+def load_dump_values(store: TableStore, dumps: DataFrame) -> DataFrame:
+    """Store the dumps' value tuples as ``dump_values``, and the dumps without
+    a VALUES clause as ``dump_errors``."""
+    store.commit({"dump_values": store.stage(txt.scan_sql_values(dumps, DUMP_ARITY), "dump_values"),
+                  "dump_errors": store.stage(txt.dumps_without_values(dumps), "dump_errors")})
+    return store.read("dump_values")
+
+
 def scan_sql_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value tuples of every SQL dump as text fields."""
-    return txt.scan_sql_values(read_table(spark, source_dir, "sql_dumps"), DUMP_ARITY)
+    return load_dump_values(TableStore(spark, scratch_path(spark, "dumps")), read_table(spark, source_dir, "sql_dumps"))
 
 
 def _dump_tuples(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -157,21 +173,22 @@ def hierarchy_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.hierarchy_rows(store.read("provinces"), store.read("cantons"), store.read("parishes"))
 
 
+def load_canton_parents(store: TableStore, cantons: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Store the cantons with their province's id as ``canton_parents``, and
+    those whose province code matches no province as ``canton_rejects``."""
+    rows = strip_values(cantons, ["code", "province_code", "name"])
+    matched, rejects = _resolve_parent_key(rows, provinces, "province_code", "province_id")
+    store.commit({
+        "canton_parents": store.stage(matched.select("pos", "code", "name", "province_id"), "canton_parents"),
+        "canton_rejects": store.stage(rejects.select("pos", "code", "province_code", "name", "reason"),
+                                      "canton_rejects")})
+    return store.read("canton_parents")
+
+
 def resolve_parent_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cantons with their province id; orphans are left out (and listed by
-    :func:`canton_orphans`)."""
-    rows = strip_values(read_table(spark, source_dir, "canton_rows"), ["code", "province_code", "name"])
-    matched, _ = _resolve_parent_key(rows, read_table(spark, source_dir, "provinces"),
-                                     "province_code", "province_id")
-    return matched.select("pos", "code", "name", "province_id")
-
-
-def canton_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Canton rows whose province code matches no province."""
-    rows = strip_values(read_table(spark, source_dir, "canton_rows"), ["code", "province_code", "name"])
-    _, rejects = _resolve_parent_key(rows, read_table(spark, source_dir, "provinces"),
-                                     "province_code", "province_id")
-    return rejects.select("pos", "code", "province_code", "name", "reason")
+    """Cantons with their province id; orphans are listed in a table of their own."""
+    return load_canton_parents(TableStore(spark, scratch_path(spark, "cantons")),
+                               read_table(spark, source_dir, "canton_rows"), read_table(spark, source_dir, "provinces"))
 
 
 def filter_valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:

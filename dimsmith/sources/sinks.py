@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType
 
-from dimsmith.functions import sql_literal
+from dimsmith.functions import plain_number, sql_literal
 from dimsmith.storage import TableStore
 
 # Export header of the city catalog, in column order.
@@ -23,7 +23,7 @@ def _as_plain_text(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, NumericType):
-            c = c.cast("string")
+            c = plain_number(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 

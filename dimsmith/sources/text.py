@@ -15,6 +15,7 @@ import io
 import re
 import sys
 import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -105,7 +106,8 @@ def scan_csv_checked(spark: SparkSession, path: str,
     error.  Values stay text, stripped of surrounding white space, with
     absent values as ''.  A missing or empty file gives no rows.  Returns
     ``row_no`` (1-based position in its file), ``file_name`` and the required
-    columns, lower-cased.
+    columns, lower-cased.  Quoted values may hold line breaks, so each file is
+    read by one task.
     """
     wanted = [r.upper() for r in required]
     out_schema = StructType([StructField("row_no", LongType()), StructField("file_name", StringType())]
@@ -119,7 +121,7 @@ def scan_csv_checked(spark: SparkSession, path: str,
     if all(s.isFile() and s.getLen() == 0 for s in statuses):
         return spark.createDataFrame([], out_schema)
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+           .option("multiLine", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
     if not raw.columns:
         return spark.createDataFrame([], out_schema)
     by_name: dict[str, str] = {}
@@ -213,7 +215,7 @@ _ZIP_SCHEMA = StructType([
     StructField("line", StringType()),
     StructField("error", StringType()),
 ])
-_LINE_BREAK = re.compile(r"\r\n|\r|\n")
+_LINES_AT_ONCE = 50_000
 
 
 def _pick_member(archive_name: str, names: list[str]) -> str | None:
@@ -239,30 +241,19 @@ def _zip_lines(batches):
                     yield pd.DataFrame({"archive": [archive], "pos": [None], "line": [None],
                                         "error": ["no text member"]})
                     continue
-                text = zf.read(member).decode("utf-8")
-            lines = _LINE_BREAK.split(text)
-            if lines and lines[-1] == "":
-                lines.pop()
-            yield pd.DataFrame({"archive": archive, "pos": range(1, len(lines) + 1),
-                                "line": lines, "error": None})
+                # Universal newlines: LF, CRLF and CR all arrive as LF.
+                with io.TextIOWrapper(zf.open(member), encoding="utf-8") as text:
+                    first = 1
+                    while lines := [line.removesuffix("\n") for line in islice(text, _LINES_AT_ONCE)]:
+                        yield pd.DataFrame({"archive": archive, "pos": range(first, first + len(lines)),
+                                            "line": lines, "error": None})
+                        first += len(lines)
 
 
-def scan_zip_text_with_errors(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the gazetteer member of every archive, plus one error row per
-    archive that has no text member (``error`` not NULL, no line)."""
+def scan_zip_text(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines ``(archive, pos, line, error)`` of the text member of each
+    ZIP archive: the first member named ``<archive stem>.txt`` ignoring case, else
+    the first ``.txt`` member.  An archive with neither gives one row with an
+    ``error`` and no line.  Each archive is read by one task."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInPandas(_zip_lines, _ZIP_SCHEMA)
-
-
-def scan_zip_text(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines ``(archive, pos, line)`` of the text member of each ZIP
-    archive: the first member named ``<archive stem>.txt`` ignoring case, else
-    the first ``.txt`` member.  Each archive is read by one task."""
-    return (scan_zip_text_with_errors(spark, path)
-            .where(F.col("error").isNull()).drop("error"))
-
-
-def zip_archives_without_text(spark: SparkSession, path: str) -> DataFrame:
-    """Archives that hold no text member, reported by name."""
-    return (scan_zip_text_with_errors(spark, path)
-            .where(F.col("error").isNotNull()).select("archive", "error"))
