@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 # How the vocabularies' authors split a text before encoding it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 200_000  # parts whose ids a worker keeps at hand
+_SPELLING = "".join(map(chr, range(0x100, 0x200)))  # the character of each byte
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -40,7 +42,7 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 def _spell(token: bytes) -> str:
-    return (np.frombuffer(token, np.uint8).astype("<u2") + 0x100).tobytes().decode("utf-16-le")
+    return token.decode("latin-1").translate(_SPELLING)
 
 
 def piece_model(tokens: list[bytes]) -> bytes:
@@ -63,16 +65,22 @@ class PartEncoder(dict):
 
     def __init__(self, tokens: list[bytes]):
         super().__init__()
-        self._whole = {token: (rank,) for rank, token in enumerate(tokens)}
+        self._whole = {token: [rank] for rank, token in enumerate(tokens)}
         self._pieces = SentencePieceProcessor(model_proto=piece_model(tokens))
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        raw = part.encode()
-        # A part that is a token itself stays whole even where no merges lead to it.
-        ids = self._whole.get(raw) or tuple(self._pieces.encode(_spell(raw)))
-        self[part] = ids
-        return ids
+    def learn(self, parts: Iterable[str]) -> None:
+        """Encode all parts not seen before in one call, which costs half as
+        much as a call for each."""
+        new = list({part for part in parts if part not in self})
+        raw = [part.encode() for part in new]
+        for part, token, ids in zip(new, raw, self._pieces.encode(list(map(_spell, raw)), num_threads=1)):
+            # A part that is a token itself stays whole even where no merges lead to it.
+            self[part] = self._whole.get(token) or ids
+
+    def __missing__(self, part: str) -> list[int]:
+        self.learn([part])
+        return self[part]
 
     def count(self, part: str) -> int:
         return len(self[part])
@@ -84,7 +92,9 @@ class PartEncoder(dict):
 
     def encode(self, text: str) -> list[int]:
         self.forget()
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        parts = self.split(text)
+        self.learn(parts)
+        return list(chain.from_iterable(map(self.__getitem__, parts)))
 
 
 def encoder(tokens: list[bytes]):
@@ -99,13 +109,24 @@ def encoder(tokens: list[bytes]):
     return encode
 
 
+def join_tokens(vocabulary: pa.Array, ids: pa.Array) -> pa.Array:
+    """The joined tokens of each list of ids.  Looked up in one go, the tokens of
+    all lists lie one after another in memory; only the texts' ends are missing."""
+    found = vocabulary.take(ids.flatten())
+    ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False)))
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = ends[np.append(0, np.cumsum(counts)).astype(np.int64)].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), found.buffers()[2]])
+
+
 def decoder(tokens: list[bytes]):
     """Column function: the bytes that token ids stand for (missing ids give none)."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = pa.array(tokens, pa.binary())
         for batch in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in batch], pa.binary())
+            yield join_tokens(vocabulary, batch)
 
     return decode
 

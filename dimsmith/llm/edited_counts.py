@@ -31,6 +31,7 @@ class CountTree:
         self._build(encoder.split(text))
 
     def _build(self, parts: list[str]) -> None:
+        self.encoder.learn(parts)
         self.leaves = [parts[i:i + LEAF] for i in range(0, len(parts), LEAF)] or [[]]
         self.size = 1 << (len(self.leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)

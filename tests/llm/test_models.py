@@ -6,12 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from dimsmith.llm import attention, toxicity
 from dimsmith.llm.benchmark_leaks import Passages
-from dimsmith.llm.byte_bpe import SPLIT_PATTERN, PartEncoder, read_ranks
+from dimsmith.llm.byte_bpe import SPLIT_PATTERN, PartEncoder, join_tokens, read_ranks
 from dimsmith.llm.edited_counts import CountTree
 from dimsmith.llm.sharding import permute
 from dimsmith.llm.superminhash import signature_length, signatures
@@ -111,3 +112,11 @@ def test_passage_found_in_spite_of_replaced_words():
     assert passages.find(np.concatenate([other, changed, other])) == (7, 36)
     assert passages.find(np.concatenate([other, words[:11], other])) is None
     assert passages.find(other[:0]) is None
+
+
+def test_tokens_of_several_lists_are_joined_in_place():
+    vocabulary = pa.array([b"a", b"\xc3", b"\xa9 b"], pa.binary())
+    ids = pa.array([[0, 0], None, [1, 2], [], [2]], pa.list_(pa.int32()))
+    assert join_tokens(vocabulary, ids).to_pylist() == [b"aa", b"", b"\xc3\xa9 b", b"", b"\xa9 b"]
+    assert join_tokens(vocabulary, ids[2:4]).to_pylist() == [b"\xc3\xa9 b", b""]
+    assert join_tokens(vocabulary, ids[:0]).to_pylist() == []
