@@ -59,13 +59,15 @@ def incremental_fact_load(store: TableStore, sources: SalesSources, process: str
     spark = sources.order_lines.sparkSession
     log = store.read(RUN_LOG)
     mark = last_mark(log, process)
-    orders = sources.order_headers
+    orders, lines = sources.order_headers, sources.order_lines
     if mark is not None:
         orders = orders.where(F.col("order_date") > F.lit(mark - lookback))
+        # Only the new orders' lines are worth de-duplicating and summing.
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
     if new_mark is None:
         high = orders.agg(F.max("order_date")).first()[0]
         new_mark = max((at for at in (high, mark) if at is not None), default=None)
     log_after = mark_run(log, process, new_mark, spark)
-    load_warehouse(store, sources.with_(order_headers=orders), also_commit={RUN_LOG: log_after})
+    load_warehouse(store, sources.with_(order_headers=orders, order_lines=lines), also_commit={RUN_LOG: log_after})
     loaded = orders.where(F.col("order_date").isNotNull()).select("order_id")
     return fact_rows(read_star(store)).join(loaded, "order_id", "left_semi")

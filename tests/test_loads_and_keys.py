@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators.keys import continue_keys, dense_ids, fill_missing_keys
 from dimsmith.operators.merge import merge_insert_only, merge_upsert
-from dimsmith.plans import catalog_jobs, warehouse as wh, warehouse_jobs
+from dimsmith.operators.reports import sales_by_province
+from dimsmith.plans import catalog_jobs, report_jobs, warehouse as wh, warehouse_jobs
 from tests.conftest import assert_same_rows, duck_views, table_dirs
 
 FOLDERS = table_dirs()
@@ -261,3 +262,14 @@ def test_fact_rows_with_hot_keys_and_nulls(spark):
     assert len({r["category_key"] for r in got}) == 1
     assert sorted(((r["order_id"], r["product_id"], r["time_key"], r["location_key"]),
                    (r["quantity"], r["amount"])) for r in got) == sorted(expected.items())
+
+
+def test_reports_list_the_largest_first_and_unknown_totals_last(spark):
+    sales = spark.createDataFrame([("b", 2), ("a", 2), (None, 2), ("c", None), ("d", 1), ("d", 4)],
+                                  "province string, amount int")
+    assert [tuple(r) for r in sales_by_province(sales).collect()] == [
+        ("d", 5), ("a", 2), ("b", 2), (None, 2), ("c", None)]
+    rows = report_jobs.product_sales_for_month(spark, FOLDERS[0]).collect()
+    assert len(rows) > 1
+    assert rows == sorted(rows, key=lambda r: (r["units"] is None, -(r["units"] or 0),
+                                               r["description"] is None, r["description"] or ""))

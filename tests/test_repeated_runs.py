@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from dimsmith.plans.warehouse import read_star
+from dimsmith.plans.warehouse import WarehouseCheckError, load_warehouse, read_star
 from dimsmith.plans.warehouse_jobs import run_warehouse
 from dimsmith.session import scratch_path
 from dimsmith.sources.extracts import load_sales_sources
@@ -58,6 +59,24 @@ def test_run_mark_never_moves_back(spark):
     assert incremental.last_mark(store.read(incremental.RUN_LOG), "fact_sales") == mark
 
 
+def test_incremental_loads_add_up_to_a_full_load(spark):
+    sources, store, whole = load_sales_sources(spark, table_dirs()[0]), new_store(spark), new_store(spark)
+    early = sources.order_headers.where("order_date < '2024-01-01'")
+    incremental.incremental_fact_load(store, sources.with_(order_headers=early))
+    before = sold(store)
+    incremental.incremental_fact_load(store, sources)
+    load_warehouse(whole, sources)
+    assert before[0] < sold(store)[0]
+    assert sold(store) == sold(whole)
+
+
+def test_a_star_that_fails_its_checks_is_not_published(spark):
+    sources, store = load_sales_sources(spark, table_dirs()[0]), new_store(spark)
+    with pytest.raises(WarehouseCheckError, match="fact_empty=1"):
+        load_warehouse(store, sources.with_(order_lines=sources.order_lines.limit(0)))
+    assert store.current() == {}
+
+
 def test_stream_survives_a_stop_after_the_fact_was_committed(spark, monkeypatch):
     sources, store = load_sales_sources(spark, table_dirs()[0]), new_store(spark)
     path, checkpoint = scratch_path(spark, "lines"), scratch_path(spark, "stream")
