@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dimsmith.llm import (
-    benchmark_leaks, byte_bpe, exact_duplicates, language_id, near_duplicates, preferences, sharding, text_scores,
-    toxicity)
+    attention, benchmark_leaks, byte_bpe, exact_duplicates, language_id, near_duplicates, preferences, sharding,
+    text_scores, toxicity)
 from tests.conftest import table_dirs
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, digest string"
+SHORT = "doc_id long, text string"
 
 
 def words(start: int, count: int) -> str:
@@ -147,6 +148,20 @@ def test_scores(docs):
     assert {(r["n_known"], r["train_tokens"], r["base_score"]) for r in empty} == {(0, 0, 0.0)}
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    subwords = text_scores.Subwords(byte_bpe.read_ranks(ranks))
+    texts = [words(10 * i, 10) for i in range(40)]
+    counted, trained, pair_logits = [], [], attention.pair_logits
+    monkeypatch.setattr(attention, "pair_logits", lambda counts: counted.append(counts) or pair_logits(counts))
+    collected = text_scores._collected
+    monkeypatch.setattr(text_scores, "_collected", lambda *a: trained.append(collected(*a)) or trained[-1])
+    text_scores.train_language_model(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], SHORT), subwords)
+    ids = [subwords.encode(text.encode().split()) for text in texts]
+    assert counted[0].sum() == sum(map(len, ids))
+    assert {total[-1] for total in trained[1:]} == {sum(len(attention.windows(one)[0]) for one in ids)}
+
+
 def test_preferences(spark):
     # Invented chat turns.
     schema = "conv_id long, turn int, role string, text string, chosen string"
