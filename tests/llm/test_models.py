@@ -87,6 +87,14 @@ def test_gradient_matches_differences():
         assert (up - down) / 0.02 == pytest.approx(slope[place], rel=0.1)
 
 
+def test_every_token_of_a_long_text_sees_sixteen_before_it():
+    ids = np.arange(200)
+    inputs, targets = attention.windows(ids)
+    assert targets[targets >= 0].tolist() == ids.tolist()
+    assert all(row[:attention.CONTEXT + 1].tolist()[-16:] == list(range(scored[0] - 16, scored[0]))
+               for row, scored in zip(inputs[1:], targets[1:]))
+
+
 def test_probabilities_of_all_next_ids_sum_to_one():
     model = attention.Attention(attention.fresh_weights(), attention.pair_logits(np.zeros((attention.IDS,) * 2)))
     inputs, targets = (np.repeat(part, attention.IDS, axis=0) for part in attention.windows(np.array([5, 6, 7])))
