@@ -151,7 +151,7 @@ def test_scores(docs):
 def test_language_model_learns_from_every_text(spark, monkeypatch):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     subwords = text_scores.Subwords(byte_bpe.read_ranks(ranks))
-    texts = [words(10 * i, 10) for i in range(40)]
+    texts = [words(10 * i, 10) for i in range(40)] + [words(0, 300)]
     counted, trained, pair_logits = [], [], attention.pair_logits
     monkeypatch.setattr(attention, "pair_logits", lambda counts: counted.append(counts) or pair_logits(counts))
     collected = text_scores._collected
@@ -159,6 +159,7 @@ def test_language_model_learns_from_every_text(spark, monkeypatch):
     text_scores.train_language_model(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], SHORT), subwords)
     ids = [subwords.encode(text.encode().split()) for text in texts]
     assert counted[0].sum() == sum(map(len, ids))
+    assert counted[0][:, attention.END].sum() == len(texts)  # a long text ends once
     assert {total[-1] for total in trained[1:]} == {sum(len(attention.windows(one)[0]) for one in ids)}
 
 
