@@ -30,6 +30,7 @@ AGREEING = 0.8       # share of them that must be equal
 BLOCK_WORDS = 200_000  # benchmark words per pass
 _FILTER_BITS = 22
 _AT_ONCE = 500_000   # hits expanded at once
+_LEAKS = "array<struct<item_id: long, agreeing: int>>"
 
 
 def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
@@ -43,10 +44,11 @@ def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class Passages:
-    """A block of benchmark passages with an index of their seeds."""
+    """A block of benchmark passages, each with the ids of its items, and an index
+    of their seeds."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.ids = [item for item, _ in items]
+    def __init__(self, items: list[tuple[list[int], np.ndarray]]):
+        self.ids = [ids for ids, _ in items]
         self.words = np.concatenate([words for _, words in items])
         self.ends = np.cumsum([len(words) for _, words in items])
         found, places = [], []
@@ -63,19 +65,26 @@ class Passages:
     def _short(values: np.ndarray) -> np.ndarray:
         return (values & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
 
-    def find(self, words: np.ndarray) -> tuple[int, int] | None:
-        """A passage that the text contains, and how many of its words agree."""
+    def matches(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Numbers of the passages that the text contains, and how many words agree
+        there.  A passage comes once for each way it was found."""
         for of_mask in seeds(words):
             at = np.flatnonzero(self.maybe[self._short(of_mask)])
             low = np.searchsorted(self.seeds, of_mask[at])
             hits = np.searchsorted(self.seeds, of_mask[at], "right") - low
             at, low, hits = at[hits > 0], low[hits > 0], hits[hits > 0]
             for part in np.array_split(np.arange(len(at)), hits.sum() // _AT_ONCE + 1):
-                if len(part) and (found := self._compare(words, at[part], low[part], hits[part])):
-                    return found
-        return None
+                if len(part):
+                    yield from self._compare(words, at[part], low[part], hits[part])
 
-    def _compare(self, words, at, low, hits) -> tuple[int, int] | None:
+    def find(self, words: np.ndarray) -> list[tuple[int, int]]:
+        """All items that the text contains, each with the most words that agree."""
+        best = {}
+        for i, agreeing in self.matches(words):
+            best[i] = max(agreeing, best.get(i, 0))
+        return [(item, agreeing) for i, agreeing in sorted(best.items()) for item in self.ids[i]]
+
+    def _compare(self, words, at, low, hits) -> Iterator[tuple[int, int]]:
         within = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
         place = self.places[np.repeat(low, hits) + within]
         item = np.searchsorted(self.ends, place, "right")
@@ -85,20 +94,20 @@ class Passages:
             start, end = max(start, -shift), min(self.ends[i], len(words) - shift)
             sums = np.cumsum(np.append(0, self.words[start:end] == words[start + shift:end + shift]))
             if len(sums) > length and (sums[length:] - sums[:-length]).max() >= AGREEING * length:
-                return self.ids[i], int(sums[-1])
-        return None
+                yield i, int(sums[-1])
 
 
 def blocks(benchmark: DataFrame) -> Iterator[Passages]:
-    """The benchmark's passages in blocks; equal ones are taken once, and those
+    """The benchmark's passages in blocks; equal ones are compared once, and those
     under ``SPAN`` words not at all: they are ordinary phrases."""
     once = (benchmark.where("text IS NOT NULL").groupBy(F.col("text").cast("binary").alias("text"))
-            .agg(F.min("item_id").alias("item_id")).orderBy("item_id", "text"))
+            .agg(F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"))
+            .orderBy("item_ids", "text"))
     held, size = [], 0
     for row in once.toLocalIterator():
         words = hash_words(split_words(bytes(row["text"])))
         if len(words) >= SPAN:
-            held.append((row["item_id"], words))
+            held.append((row["item_ids"], words))
             size += len(words)
         if size >= BLOCK_WORDS:
             yield Passages(held)
@@ -108,33 +117,47 @@ def blocks(benchmark: DataFrame) -> Iterator[Passages]:
 
 
 def leak_finder(spark: SparkSession, passages: Passages):
-    """Column function: ``(item_id, agreeing)`` of a passage in the text, or null."""
+    """Column function: all ``(item_id, agreeing)`` of passages in the text."""
     shared = spark.sparkContext.broadcast(passages)
 
-    @F.arrow_udf("struct<item_id: long, agreeing: int>")
+    @F.arrow_udf(_LEAKS)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct({"item_id": pa.int64(), "agreeing": pa.int32()})
+        kind = pa.list_(pa.struct({"item_id": pa.int64(), "agreeing": pa.int32()}))
         for batch in batches:
             found = [shared.value.find(hash_words(split_words(raw.as_py()))) for raw in batch]
-            yield pa.array([f and {"item_id": f[0], "agreeing": f[1]} for f in found], kind)
+            yield pa.array([[{"item_id": item, "agreeing": n} for item, n in one] for one in found], kind)
 
     return lambda text: find(text.cast("binary"))
 
 
+def leak_tester(spark: SparkSession, passages: Passages):
+    """Column function: whether the text contains a passage; stops at the first."""
+    shared = spark.sparkContext.broadcast(passages)
+
+    @F.arrow_udf("boolean")
+    def test(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([any(True for _ in shared.value.matches(hash_words(split_words(raw.as_py()))))
+                            for raw in batch], pa.bool_())
+
+    return lambda text: test(text.cast("binary"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Tell for every document whether it contains a benchmark passage.
+    """Tell for every document which benchmark passages it contains.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     (integer) and ``text``.  Returns one row per document: ``doc_id``,
-    ``contaminated``, ``item_id`` of a passage found and ``agreeing``, its number
-    of equal words.  Missing and short texts contain nothing.
+    ``contaminated`` and ``leaks``, an array with the ``item_id`` of every item
+    found and ``agreeing``, its number of equal words.  Missing and short texts
+    contain nothing.
     """
-    rows = docs.select("doc_id", "text", F.lit(None).cast("struct<item_id: long, agreeing: int>").alias("leak"))
+    rows = docs.select("doc_id", "text", F.array().cast(_LEAKS).alias("leaks"))
     for number, passages in enumerate(blocks(benchmark)):
         if number:
             rows = written(rows, "leaks")
-        rows = rows.withColumn("leak", F.coalesce("leak", leak_finder(docs.sparkSession, passages)(F.col("text"))))
-    return rows.select("doc_id", F.col("leak").isNotNull().alias("contaminated"), "leak.item_id", "leak.agreeing")
+        rows = rows.withColumn("leaks", F.concat("leaks", leak_finder(docs.sparkSession, passages)(F.col("text"))))
+    return rows.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -142,7 +165,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for number, passages in enumerate(blocks(benchmark)):
         if number:
             docs = written(docs, "clean")
-        docs = docs.where(leak_finder(docs.sparkSession, passages)(F.col("text")).isNull())
+        docs = docs.where(~leak_tester(docs.sparkSession, passages)(F.col("text")))
     return docs
 
 

@@ -133,7 +133,8 @@ def test_leaks(spark, docs, monkeypatch):
                                       (5, words(205, 18))], "item_id long, text string")
     monkeypatch.setattr(benchmark_leaks, "BLOCK_WORDS", 15)  # several passes
     found = benchmark_leaks.find_leaks(docs, passages).where("contaminated").collect()
-    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(7, 1), (7, 1), (8, 5), (11, 1)]
+    assert sorted((r["doc_id"], *sorted(leak["item_id"] for leak in r["leaks"])) for r in found) == [
+        (7, 1, 2), (7, 1, 2), (8, 5), (11, 1, 2, 5)]
     assert benchmark_leaks.without_leaks(docs, passages).count() == 10
     assert benchmark_leaks.without_leaks(docs, passages.limit(0)).count() == 14
 

@@ -114,12 +114,12 @@ def test_later_classifiers_use_earlier_ones():
 
 def test_passage_found_in_spite_of_replaced_words():
     words = hash_words([str(i).encode() for i in range(40)])
-    passages, other = Passages([(7, words)]), hash_words([b"x%d" % i for i in range(90)])
+    passages, other = Passages([([7], words)]), hash_words([b"x%d" % i for i in range(90)])
     changed = words.copy()
     changed[4::9] = 1
-    assert passages.find(np.concatenate([other, changed, other])) == (7, 36)
-    assert passages.find(np.concatenate([other, words[:11], other])) is None
-    assert passages.find(other[:0]) is None
+    assert passages.find(np.concatenate([other, changed, other])) == [(7, 36)]
+    assert passages.find(np.concatenate([other, words[:11], other])) == []
+    assert passages.find(other[:0]) == []
 
 
 def test_tokens_of_several_lists_are_joined_in_place():
