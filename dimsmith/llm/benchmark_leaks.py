@@ -4,7 +4,9 @@ A seed is the hash of some of ten neighbouring words; fixed masks say which ones
 count.  Where a word was replaced, a mask that ignores its position still gives
 the same seed.  Seeds of the texts are joined with those of the benchmark, and
 each hit fixes how passage and text lie against each other.  Compared word by
-word in that position, they must agree in at least 80 % of 15 words in a row.
+word in that position, they must agree in at least 80 % of 15 words in a row.  A passage
+shorter than a seed must occur word for word; it is found by one hash of all its
+words.
 
 The benchmark is handled in blocks of bounded size, so any benchmark fits; each
 block is broadcast and costs one pass over the texts.
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.llm.tables import written
-from dimsmith.llm.words import hash_words, split_words
+from dimsmith.llm.words import hash_words, prefix_hashes, split_words
 
 # Positions that count; the others are ignored.
 MASKS = ((0, 1, 2, 5, 7, 9), (0, 2, 3, 4, 8, 9), (0, 1, 4, 6, 7, 8), (0, 3, 5, 6, 8, 9), (0, 1, 2, 3, 4, 5))
@@ -58,6 +60,9 @@ class Passages:
                 places.append(np.arange(len(of_mask)) + end - len(words))
         order = np.argsort(found := np.concatenate(found), kind="stable")
         self.seeds, self.places = found[order], np.concatenate(places)[order]
+        short = [(len(words), list(prefix_hashes(words, len(words)))[-1][0], i)
+                 for i, (_, words) in enumerate(items) if len(words) < SPAN]
+        self.short = {length: {whole: i for n, whole, i in short if n == length} for length, *_ in short}
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self._short(self.seeds)] = True
 
@@ -68,6 +73,10 @@ class Passages:
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """Numbers of the passages that the text contains, and how many words agree
         there.  A passage comes once for each way it was found."""
+        for length, hashes in enumerate(prefix_hashes(words, max(self.short, default=0)), start=1):
+            if wanted := self.short.get(length):
+                found = hashes[np.isin(hashes, np.fromiter(wanted, np.uint64, len(wanted)))]
+                yield from ((wanted[whole], length) for whole in np.unique(found))
         for of_mask in seeds(words):
             at = np.flatnonzero(self.maybe[self._short(of_mask)])
             low = np.searchsorted(self.seeds, of_mask[at])
@@ -99,14 +108,14 @@ class Passages:
 
 def blocks(benchmark: DataFrame) -> Iterator[Passages]:
     """The benchmark's passages in blocks; equal ones are compared once, and those
-    under ``SPAN`` words not at all: they are ordinary phrases."""
+    without words not at all."""
     once = (benchmark.where("text IS NOT NULL").groupBy(F.col("text").cast("binary").alias("text"))
             .agg(F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"))
             .orderBy("item_ids", "text"))
     held, size = [], 0
     for row in once.toLocalIterator():
         words = hash_words(split_words(bytes(row["text"])))
-        if len(words) >= SPAN:
+        if len(words):
             held.append((row["item_ids"], words))
             size += len(words)
         if size >= BLOCK_WORDS:
@@ -149,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     (integer) and ``text``.  Returns one row per document: ``doc_id``,
     ``contaminated`` and ``leaks``, an array with the ``item_id`` of every item
-    found and ``agreeing``, its number of equal words.  Missing and short texts
+    found and ``agreeing``, its number of equal words.  Missing and empty texts
     contain nothing.
     """
     rows = docs.select("doc_id", "text", F.array().cast(_LEAKS).alias("leaks"))

@@ -8,6 +8,8 @@ and are never decoded.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -39,6 +41,14 @@ def combine(columns: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def prefix_hashes(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to ``longest``, the hashes of all runs of so many words."""
+    total = np.zeros(len(hashes), np.uint64)
+    for length in range(1, min(longest, len(hashes)) + 1):
+        total = mix(total[:len(hashes) - length + 1] * _GOLDEN + hashes[length - 1:])
+        yield total
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words.
 

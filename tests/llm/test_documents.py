@@ -149,6 +149,15 @@ def test_scores(docs):
     assert {(r["n_known"], r["train_tokens"], r["base_score"]) for r in empty} == {(0, 0, 0.0)}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, docs):
+    items = spark.createDataFrame([(1, words(210, 4)), (2, "w210 w212"), (3, "hi"), (4, " "), (5, words(100, 9)),
+                                   (6, words(110, 12))], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs.where("doc_id IN (5, 7, 8)"), items).collect()
+    assert sorted((r["doc_id"], *((leak["item_id"], leak["agreeing"]) for leak in r["leaks"])) for r in found) == [
+        (5,), (7, (5, 9), (6, 12)), (7, (5, 9), (6, 12)), (8, (1, 4)), (8, (3, 1))]
+    assert benchmark_leaks.without_leaks(docs.where("doc_id IN (5, 7, 8)"), items).count() == 1
+
+
 def test_language_model_learns_from_every_text(spark, monkeypatch):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     subwords = text_scores.Subwords(byte_bpe.read_ranks(ranks))
