@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith import schemas
-from dimsmith.functions import UNKNOWN_PLACE, calendar_columns, category_member, discounted, gross_amount
+from dimsmith.functions import (
+    UNKNOWN_PLACE, calendar_columns, category_member, discounted, gross_amount, strip_ws)
 from dimsmith.operators.joins import (
     dedup_lines,
     join_ci_name,
@@ -92,7 +93,7 @@ def time_members(orders: DataFrame, grain: str = "timestamp") -> DataFrame:
 
 def load_dim_time(target: DataFrame | None, orders: DataFrame, grain: str = "timestamp") -> DataFrame:
     """Insert unseen order dates; existing dates keep their keys and new ones
-    get keys above every existing key, in date order."""
+    get keys above every existing key, in no particular order."""
     out = merge_insert_only(target, time_members(orders, grain), ["date"], "time_key", "date",
                             dense=False)
     return out.select(*schemas.DIM_TIME.fieldNames())
@@ -148,22 +149,40 @@ def ensure_unknown_member(dim: DataFrame | None, spark: SparkSession | None = No
     return dim.unionByName(missing.select(*dim.columns))
 
 
-def location_members(cities: DataFrame, provinces: DataFrame) -> DataFrame:
-    """One location member per catalog city, linked to its province by name."""
+def places_below_province(city_places: DataFrame, cantons: DataFrame, parishes: DataFrame) -> DataFrame:
+    """``city_id``, ``canton_id``, ``canton``, ``parish_id`` and ``parish`` of the
+    cities whose canton is known.
+
+    The canton is looked up by its code, then the parish among that canton's:
+    a parish code of another canton counts for nothing.  Codes are text, compared
+    without surrounding white space."""
+    codes = city_places.select("city_id", strip_ws(F.col("canton_code")).alias("_canton_code"),
+                               strip_ws(F.col("parish_code")).alias("_parish_code"))
+    known = cantons.select("canton_id", F.col("name").alias("canton"), F.col("code").alias("_canton_code"))
+    below = parishes.select("parish_id", "canton_id", F.col("name").alias("parish"), F.col("code").alias("_parish_code"))
+    return (codes.join(known, "_canton_code").join(below, ["canton_id", "_parish_code"], "left")
+            .select("city_id", "canton_id", "canton", "parish_id", "parish"))
+
+
+def location_members(cities: DataFrame, provinces: DataFrame, below_province: DataFrame | None = None) -> DataFrame:
+    """One location member per catalog city, linked to its province by name and,
+    where ``below_province`` (see :func:`places_below_province`) has the city, to
+    its canton and parish."""
     linked = join_ci_name(cities.select("city_id", "name", "province"), provinces)
-    null_long = F.lit(None).cast("long")
-    null_text = F.lit(None).cast("string")
-    return linked.select("city_id", "province_id", null_long.alias("canton_id"),
-                         null_long.alias("parish_id"), "province", null_text.alias("canton"),
-                         null_text.alias("parish"), F.col("name").alias("city"))
+    if below_province is None:
+        below_province = cities.sparkSession.createDataFrame(
+            [], "city_id long, canton_id long, canton string, parish_id long, parish string")
+    return (linked.join(below_province, "city_id", "left")
+            .select("city_id", "province_id", "canton_id", "parish_id", "province", "canton", "parish",
+                    F.col("name").alias("city")))
 
 
-def load_dim_location(target: DataFrame | None, cities: DataFrame,
-                      provinces: DataFrame) -> DataFrame:
+def load_dim_location(target: DataFrame | None, cities: DataFrame, provinces: DataFrame,
+                      below_province: DataFrame | None = None) -> DataFrame:
     """Upsert one member per catalog city (sold to or not) by city id, plus the
     unknown member.  Matched cities are updated in place, NULLs included."""
     base = ensure_unknown_member(target, cities.sparkSession)
-    source = location_members(cities, provinces)
+    source = location_members(cities, provinces, below_province)
     out = merge_upsert(base, source, ["city_id"],
                        ["province_id", "canton_id", "parish_id", "province", "canton", "parish", "city"],
                        surrogate="location_key", order_by="city_id", small=True)
@@ -290,41 +309,50 @@ def check_warehouse(orders: DataFrame, star: Star, grain: str = "timestamp") ->
     return out.select("check_name", F.col("v").alias("violations"))
 
 
+def check_star(orders: DataFrame, star: Star, grain: str = "timestamp") -> None:
+    """Raise :class:`WarehouseCheckError` if a failing check has violations."""
+    problems = [r for r in check_warehouse(orders, star, grain).collect()
+                if r["check_name"] in FAILING_CHECKS and r["violations"] > 0]
+    if problems:
+        raise WarehouseCheckError(
+            "star not published: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in problems))
+
+
+def stage_dimensions(store: TableStore, sources: SalesSources, grain: str = "timestamp") -> tuple[Star, dict[str, str]]:
+    """Stage the four dimensions, and read them back so that later steps start from
+    written tables.  Returns them and their folders, not yet committed."""
+    current, staged = read_star(store), {}
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        staged[name] = store.stage(df, name)
+        return store.spark.read.parquet(staged[name])
+
+    dim_category = stage(load_dim_category(current.dim_category, sources.products), "dim_category")
+    return Star(
+        stage(load_dim_time(current.dim_time, sources.order_headers, grain), "dim_time"), dim_category,
+        stage(load_dim_product(current.dim_product, sources.products, dim_category), "dim_product"),
+        stage(load_dim_location(current.dim_location, sources.cities, sources.provinces, sources.below_province),
+              "dim_location")), staged
+
+
 def load_warehouse(store: TableStore, sources: SalesSources,
                    fact_keys: tuple = FACT_KEYS_DEFAULT, grain: str = "timestamp",
                    also_commit: dict[str, DataFrame] | None = None) -> Star:
     """Load (or reload) the whole star from ``sources`` into ``store``.
 
-    Dimensions are staged first and read back, so the fact load starts from
-    written tables instead of recomputing them.  The staged star is checked
-    and committed only when no failing check has violations; tables in
-    ``also_commit`` (such as a run-log entry) are committed with it.
+    The staged star is checked and committed only when no failing check has
+    violations; tables in ``also_commit`` (such as a run-log entry) are committed
+    with it.  If another load changed the star meanwhile, this one fails.
     """
-    spark = sources.order_lines.sparkSession
-    current = read_star(store)
-    staged: dict[str, str] = {}
+    before = store.current()
+    star, staged = stage_dimensions(store, sources, grain)
     for name, df in (also_commit or {}).items():
         staged[name] = store.stage(df, name)
-
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        staged[name] = store.stage(df, name)
-        return spark.read.parquet(staged[name])
-
-    dim_time = stage(load_dim_time(current.dim_time, sources.order_headers, grain), "dim_time")
-    dim_category = stage(load_dim_category(current.dim_category, sources.products), "dim_category")
-    dim_product = stage(load_dim_product(current.dim_product, sources.products, dim_category),
-                        "dim_product")
-    dim_location = stage(load_dim_location(current.dim_location, sources.cities, sources.provinces),
-                         "dim_location")
-    star = Star(dim_time, dim_category, dim_product, dim_location)
-    fact = stage(load_fact_sales(current.fact_sales, sources, star, fact_keys, grain), "fact_sales")
-    star = star.with_(fact_sales=fact)
-    problems = [r for r in check_warehouse(sources.order_headers, star, grain).collect()
-                if r["check_name"] in FAILING_CHECKS and r["violations"] > 0]
-    if problems:
-        raise WarehouseCheckError(
-            "star not published: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in problems))
-    store.commit(staged)
+    staged["fact_sales"] = store.stage(
+        load_fact_sales(store.read("fact_sales"), sources, star, fact_keys, grain), "fact_sales")
+    star = star.with_(fact_sales=store.spark.read.parquet(staged["fact_sales"]))
+    check_star(sources.order_headers, star, grain)
+    store.commit(staged, based_on=before)
     return star
 
 

@@ -287,10 +287,11 @@ def run_warehouse(store: TableStore, sources: SalesSources, seed: int = 42) -> D
     """The whole run: fill customer cities, load, check and publish the star,
     and store the best seller per cell.  Every step is a re-runnable merge or
     a whole-table replacement, so running again over the same store after a
-    stop ends with the same tables."""
+    stop ends with the same tables.  Sales are matched on product and order: when
+    a customer moves, they move along and are not counted twice."""
     fill_customer_cities(store, sources.customers, sources.cities, seed)
     filled = sources.with_(customers=store.read("customers"))
-    load_warehouse(store, filled)
+    load_warehouse(store, filled, fact_keys=wh.FACT_KEYS_ORDER_PRODUCT)
     return refresh_top_product(store, read_star(store))
 
 

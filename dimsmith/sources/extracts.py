@@ -47,7 +47,9 @@ def scan_conformed(df: DataFrame, schema: StructType,
 
 @dataclass(frozen=True)
 class SalesSources:
-    """The source extracts one warehouse load reads."""
+    """The source extracts one warehouse load reads.
+
+    ``below_province`` is optional: the canton and parish of each city."""
 
     order_lines: DataFrame
     order_headers: DataFrame
@@ -55,6 +57,7 @@ class SalesSources:
     customers: DataFrame
     cities: DataFrame
     provinces: DataFrame
+    below_province: DataFrame | None = None
 
     def with_(self, **changes) -> "SalesSources":
         return replace(self, **changes)

@@ -8,6 +8,10 @@ writes the manifest under a temporary name and renames it to the next
 sequence number, so readers see either the previous set of tables or the new
 one, never a mix, and several tables (a whole star) can change together.
 
+A table may also consist of parts, each in a folder of its own (a month of the
+fact, one batch of a stream).  A commit then names the parts that are new; all
+others stay where they are, files and all.
+
 Failed or abandoned writes leave folders that no manifest names; they are
 never read.  Nothing here deletes data.
 """
@@ -18,9 +22,16 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _MANIFEST_PREFIX = "manifest-"
+# Where a table's rows are: one folder, or one for each part.
+Version = str | dict[str, str]
+
+
+class OutdatedWriteError(RuntimeError):
+    """Raised when a table changed after the rows meant to replace it were read."""
 
 
 class TableStore:
@@ -57,8 +68,8 @@ class TableStore:
         finally:
             stream.close()
 
-    def current(self) -> dict[str, str]:
-        """Table name -> committed version folder, from the newest manifest."""
+    def current(self) -> dict[str, Version]:
+        """Table name -> committed version, from the newest manifest."""
         manifests = self._manifests()
         if not manifests:
             return {}
@@ -68,18 +79,21 @@ class TableStore:
         return name in self.current()
 
     # -- reading and writing tables --
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The committed version of ``name``; ``None`` (or an empty frame with
-        ``schema``) when it was never committed."""
-        folder = self.current().get(name)
-        if folder is None:
+    def read(self, name: str, schema: StructType | None = None,
+             parts: list[str] | None = None) -> DataFrame | None:
+        """The committed version of ``name``, or only these ``parts`` of it; ``None``
+        (or an empty frame with ``schema``) when there is none."""
+        version = self.current().get(name)
+        if isinstance(version, dict):
+            version = [folder for part, folder in version.items() if parts is None or part in parts]
+        if not version:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(folder)
+        return reader.parquet(*([version] if isinstance(version, str) else version))
 
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new, not yet visible version of ``name``."""
@@ -90,17 +104,34 @@ class TableStore:
         writer.parquet(folder)
         return folder
 
-    def commit(self, versions: dict[str, str]) -> None:
-        """Make the staged folders current for their tables, all at once.
-
-        A manifest continues the newest one.  If another writer has taken its
-        number meanwhile, it is made anew from that writer's tables."""
+    def stage_parts(self, df: DataFrame, name: str, part: str) -> dict[str, str]:
+        """Write the rows of each value of the column ``part`` as a part of that
+        name.  The column stays in the rows.  Large parts are spread over tasks."""
+        folder, by = f"{self.root}/{name}/v-{uuid.uuid4().hex}", f"_{part}"
+        df.withColumn(by, F.col(part)).hint("rebalance", by).write.partitionBy(by).parquet(folder)
+        names = (status.getPath().getName() for status in self._fs().listStatus(self._path(folder)))
+        return {n.removeprefix(f"{by}="): f"{folder}/{n}" for n in names if n.startswith(f"{by}=")}
+
+    def commit(self, versions: dict[str, Version], removed: dict[str, list[str]] | None = None,
+               based_on: dict[str, Version] | None = None) -> None:
+        """Make the staged versions current for their tables, all at once.
+
+        Of a table in parts, those named are added or replaced and those in
+        ``removed`` dropped.  A manifest continues the newest one.  If another writer
+        has taken its number meanwhile, it is made anew from that writer's tables.
+        With ``based_on``, the :meth:`current` tables that the new rows were made from,
+        the commit fails when one of the written tables is no longer the same."""
         fs = self._fs()
         while True:
             manifests = self._manifests()
             number = manifests[-1][0] if manifests else 0
             tables = json.loads(self._read_text(f"{self.root}/{manifests[-1][1]}"))["tables"] if manifests else {}
-            body = json.dumps({"tables": {**tables, **versions}}, sort_keys=True).encode("utf-8")
+            outdated = [name for name in versions if based_on is not None and tables.get(name) != based_on.get(name)]
+            if outdated:
+                raise OutdatedWriteError(f"changed by another writer: {', '.join(sorted(outdated))}")
+            new = {**tables, **{name: self._combined(tables.get(name), version, (removed or {}).get(name, []))
+                                for name, version in versions.items()}}
+            body = json.dumps({"tables": new}, sort_keys=True).encode("utf-8")
             tmp = self._path(f"{self.root}/_tmp-{uuid.uuid4().hex}.json")
             out = fs.create(tmp, False)
             try:
@@ -114,6 +145,13 @@ class TableStore:
             if not fs.exists(target):
                 raise RuntimeError(f"cannot write the manifest {target}")
 
+    @staticmethod
+    def _combined(old: Version | None, new: Version, removed: list[str]) -> Version:
+        if isinstance(new, str):
+            return new
+        kept = old if isinstance(old, dict) else {}
+        return {**{part: folder for part, folder in kept.items() if part not in removed}, **new}
+
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Stage and commit one table; returns the committed version."""
         self.commit({name: self.stage(df, name, partition_by)})

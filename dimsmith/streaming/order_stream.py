@@ -1,112 +1,109 @@
-"""Maintain the sales fact from order lines arriving as a stream.
-
-Order lines are read with Structured Streaming from a folder of Parquet
-files (in file order).  A line id already seen, however late, is dropped by
-the streaming de-duplication, whose state is kept per line id in the
-state store and survives restarts through the query checkpoint.  Each
-micro-batch is aggregated per (product, order) with the static orders,
-products, customers and catalog, and added to the fact with an upsert that
-sums quantities and amounts.  The new fact version is committed together
-with the batch's epoch number, so a batch replayed after a failure is
-recognised and skipped: nothing is counted twice or lost.
+"""Maintain the sales fact from order lines, or orders and lines, arriving as streams.
+
+Each micro-batch is summed per product and order and written as a part of its
+own in the table ``fact_batches``; nothing written before is touched.  Reading
+adds the parts up, and finished parts are merged now and then, sixteen at a
+time, so their number stays small.  A batch replayed after a stop replaces its
+own part: nothing is counted twice or lost.
+
+Spark keeps what must be remembered between batches in its state store, which
+survives restarts through the query's checkpoint: the line ids seen so far
+and, when orders arrive as a stream too, the lines that wait for their order.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith import schemas
-from dimsmith.plans.warehouse import (
-    Star,
-    fact_rows,
-    fact_source,
-    load_dim_category,
-    load_dim_location,
-    load_dim_product,
-    load_dim_time,
-    read_star,
-)
-from dimsmith.operators.keys import max_key
+from dimsmith.plans.warehouse import Star, fact_rows, fact_source, load_dim_time, read_star, stage_dimensions
 from dimsmith.sources.extracts import SalesSources
 from dimsmith.storage import TableStore
 
-EPOCH_TABLE = "stream_progress"
-EPOCH_SCHEMA = schemas.StructType().add("stream", "string").add("epoch", "long")
-
-
-def load_static_dimensions(store: TableStore, sources: SalesSources) -> Star:
-    """Load the four dimensions from the static tables (re-runnable)."""
-    current = read_star(store)
-    staged = {}
-    spark = sources.order_lines.sparkSession
-
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        staged[name] = store.stage(df, name)
-        return spark.read.parquet(staged[name])
-
-    dim_time = stage(load_dim_time(current.dim_time, sources.order_headers), "dim_time")
-    dim_category = stage(load_dim_category(current.dim_category, sources.products), "dim_category")
-    dim_product = stage(load_dim_product(current.dim_product, sources.products, dim_category), "dim_product")
-    dim_location = stage(load_dim_location(current.dim_location, sources.cities, sources.provinces),
-                         "dim_location")
-    store.commit(staged)
-    return read_star(store)
-
-
-def _add(a: str, b: str):
-    """a + b where NULL means 'nothing yet': NULL only when both are NULL."""
-    both_null = F.col(a).isNull() & F.col(b).isNull()
-    return F.when(both_null, F.lit(None)).otherwise(F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
-
-
-def add_to_fact(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add batch quantities and amounts to the fact rows of the same
-    (product, order, time, location); unmatched batch rows become new rows
-    with keys above every existing key."""
-    keys = ["product_id", "order_id", "time_key", "location_key"]
-    start = max_key(target, "fact_key") + 1
-    t = target.alias("t")
-    b = batch.alias("b")
-    cond = None
-    for k in keys:
-        c = F.col(f"t.{k}") == F.col(f"b.{k}")
-        cond = c if cond is None else cond & c
-    j = t.join(b, cond, "full_outer")
-    in_t = F.col("t.fact_key").isNotNull()
-    out = j.select(
-        F.when(in_t, F.col("t.fact_key"))
-        .otherwise(F.lit(start) + F.monotonically_increasing_id()).cast("long").alias("fact_key"),
-        *[F.when(in_t, F.col(f"t.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in keys],
-        F.when(in_t, F.col("t.category_key")).otherwise(F.col("b.category_key")).alias("category_key"),
-        F.col("t.quantity").alias("_tq"), F.col("b.quantity").alias("_bq"),
-        F.col("t.amount").alias("_ta"), F.col("b.amount").alias("_ba"))
-    out = (out.withColumn("quantity", _add("_tq", "_bq").cast("long"))
-           .withColumn("amount", _add("_ta", "_ba").cast(schemas.AMOUNT)))
-    return out.select(*schemas.FACT_SALES.fieldNames())
-
-
-def process_batch(store: TableStore, sources: SalesSources, batch: DataFrame, epoch_id: int,
-                  stream: str = "") -> None:
-    """Add one micro-batch of new order lines to the fact, once per epoch of
-    its ``stream``."""
-    spark = batch.sparkSession
-    done = store.read(EPOCH_TABLE, EPOCH_SCHEMA)
-    last = done.where(F.col("stream") == stream).agg(F.max("epoch")).first()[0]
-    if last is not None and epoch_id <= last:
-        # The batch must still be read, or the de-duplication state is not saved.
-        batch.write.format("noop").mode("overwrite").save()
-        return
+BATCHES = "fact_batches"
+MERGED_AT_ONCE = 16
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def added_up(parts: DataFrame) -> DataFrame:
+    """One row per product, order, time and location; NULL where nothing was summed.
+    If a product changed its category between batches, the newer one counts."""
+    return parts.groupBy("product_id", "order_id", "time_key", "location_key").agg(
+        F.max("category_key").alias("category_key"), F.sum("quantity").alias("quantity"),
+        F.sum("amount").cast(schemas.AMOUNT).alias("amount"))
+
+
+def merge_finished(store: TableStore, stream: str, epoch: int) -> tuple[dict[str, str], list[str]]:
+    """Merge parts of batches before ``epoch``, which are never replayed.
+
+    Parts have a level; so many of one level become one of the next, and each
+    row is rewritten once per level only.  Returns the new part and those it replaces."""
+    levels: dict[int, list[str]] = {}
+    for part in store.current().get(BATCHES, {}):
+        name, level, last = part.split(".")
+        if name == stream and int(last) < epoch:
+            levels.setdefault(int(level), []).append(part)
+    for level, parts in sorted(levels.items()):
+        if len(parts) >= MERGED_AT_ONCE:
+            merged = store.stage(added_up(store.read(BATCHES, parts=parts)), BATCHES)
+            return {f"{stream}.{level + 1}.{epoch - 1}": merged}, parts
+    return {}, []
+
+
+def process_batch(store: TableStore, sources: SalesSources, batch: DataFrame, epoch_id: int, stream: str = "") -> None:
+    """Add one micro-batch of new order lines, with the static orders."""
+    _write_batch(store, fact_source(sources.with_(order_lines=batch), read_star(store)), epoch_id, stream)
+
+
+def process_sales(store: TableStore, sources: SalesSources, batch: DataFrame, epoch_id: int, stream: str = "") -> None:
+    """Add one micro-batch of order lines that have met their order, and the dates
+    of these orders to the time dimension."""
+    batch = batch.persist()
+    orders = batch.select(*schemas.ORDERS.fieldNames()).dropDuplicates(["order_id"])
     star = read_star(store)
-    target = star.fact_sales
-    if target is None:
-        target = spark.createDataFrame([], schemas.FACT_SALES)
-    rows = fact_source(sources.with_(order_lines=batch), star)
-    new_fact = add_to_fact(target, rows.select(*[c for c in schemas.FACT_SALES.fieldNames() if c != "fact_key"]))
-    progress = done.where(F.col("stream") != stream).union(
-        spark.createDataFrame([(stream, epoch_id)], EPOCH_SCHEMA))
-    store.commit({"fact_sales": store.stage(new_fact, "fact_sales"),
-                  EPOCH_TABLE: store.stage(progress, EPOCH_TABLE)})
+    dim_time = store.stage(load_dim_time(star.dim_time, orders), "dim_time")
+    star = star.with_(dim_time=store.spark.read.parquet(dim_time))
+    arrived = sources.with_(order_lines=batch.select(*schemas.ORDER_LINES.fieldNames()), order_headers=orders)
+    _write_batch(store, fact_source(arrived, star), epoch_id, stream, {"dim_time": dim_time})
+    batch.unpersist()
+
+
+def _write_batch(store: TableStore, rows: DataFrame, epoch_id: int, stream: str, also: dict[str, str] | None = None):
+    stream = hashlib.md5(stream.encode()).hexdigest()[:12]
+    merged, replaced = merge_finished(store, stream, epoch_id)
+    part = {f"{stream}.0.{epoch_id}": store.stage(rows, BATCHES)}
+    store.commit({**(also or {}), BATCHES: {**merged, **part}}, removed={BATCHES: replaced})
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started here in RocksDB: it grows with the lines
+    and need not fit in memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+def _consume(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    with _state_on_disk(stream.sparkSession):
+        query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _new_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """Order lines from a folder of Parquet files, each line id once, however late it comes again."""
+    return (spark.readStream.schema(schemas.ORDER_LINES).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(path).dropDuplicates(["line_id"]))
 
 
 def run_order_stream(spark: SparkSession, store: TableStore, sources: SalesSources,
@@ -115,21 +112,37 @@ def run_order_stream(spark: SparkSession, store: TableStore, sources: SalesSourc
 
     Call again after a stop (or when new files arrive) with the same
     ``checkpoint``: the stream resumes where it stopped.  The dimensions are
-    refreshed at every start, so lines of orders that are new since then count.
+    refreshed at every start, so lines of orders that are new since then count;
+    for orders that arrive while it runs, see :func:`run_sales_streams`.
     """
-    load_static_dimensions(store, sources)
-    stream = (spark.readStream.schema(schemas.ORDER_LINES)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(lines_path)
-              .dropDuplicates(["line_id"]))
-    query = (stream.writeStream
-             .foreachBatch(lambda df, epoch: process_batch(store, sources, df, epoch, checkpoint))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    store.commit(stage_dimensions(store, sources)[1])
+    _consume(_new_lines(spark, lines_path, files_per_batch),
+             lambda batch, epoch: process_batch(store, sources, batch, epoch, checkpoint), checkpoint)
+
+
+def run_sales_streams(spark: SparkSession, store: TableStore, sources: SalesSources, orders_path: str,
+                      lines_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Consume every file of orders and of order lines available, and stop.
+
+    Either may come first.  A line waits in the state store until its order
+    arrives, also while the stream is stopped.  ``sources`` gives the products,
+    customers and the catalog; its orders and lines are not read.  Call again
+    with the same ``checkpoint`` to resume.
+    """
+    no_orders = sources.with_(order_headers=spark.createDataFrame([], schemas.ORDERS))
+    store.commit(stage_dimensions(store, no_orders)[1])
+    orders = (spark.readStream.schema(schemas.ORDERS).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(orders_path).where("order_date IS NOT NULL").dropDuplicates(["order_id"]))
+    sales = _new_lines(spark, lines_path, files_per_batch).join(orders, "order_id")
+    _consume(sales, lambda batch, epoch: process_sales(store, no_orders, batch, epoch, checkpoint), checkpoint)
+
+
+def streamed_star(store: TableStore) -> Star:
+    """The star with the streamed fact, all batches added up."""
+    star, parts = read_star(store), store.read(BATCHES)
+    return star.with_(fact_sales=star.fact_sales if parts is None else added_up(parts))
 
 
 def streamed_fact_rows(store: TableStore) -> DataFrame:
     """The streamed fact with dates, categories and locations."""
-    return fact_rows(read_star(store))
+    return fact_rows(streamed_star(store))
