@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimsmith.functions import UNKNOWN_PLACE
+
 CELL = ["date", "category", "province", "city"]
 # Default rows of the single-answer reports.
 NO_DATA_PRODUCT = "SIN DATOS"
@@ -126,3 +128,21 @@ def sales_by_category_month(rows: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").alias("units"),
                  F.sum("amount").cast("decimal(38,6)").alias("amount"))
             .orderBy("year", "month", F.asc_nulls_last("category")))
+
+
+def sales_by_location_level(fact: DataFrame, locations: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Units and net amount per province, canton, parish and city: ``level,
+    member_id, name, quantity, amount``.
+
+    The fact is summed per location first, so one pass over it serves all
+    levels.  Each row counts once at each level; where its location has no
+    member, it counts under the unknown place (``member_id`` NULL)."""
+    sums = fact.groupBy("location_key").agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    names = provinces.select("province_id", F.col("name").alias("province"))
+    placed = sums.join(locations.drop("province"), "location_key").join(names, "province_id", "left")
+    levels = F.array(*(F.struct(F.lit(level).alias("level"), F.col(f"{level}_id").alias("member_id"),
+                                F.when(F.col(f"{level}_id").isNotNull(), F.col(level)).otherwise(UNKNOWN_PLACE).alias("name"))
+                       for level in ("province", "canton", "parish", "city")))
+    return (placed.select(F.explode(levels).alias("at"), "quantity", "amount").groupBy("at")
+            .agg(F.sum("quantity").alias("quantity"), F.sum("amount").cast("decimal(38,6)").alias("amount"))
+            .select("at.*", "quantity", "amount"))

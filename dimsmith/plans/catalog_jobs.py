@@ -49,6 +49,8 @@ HIERARCHY_CSV = {
     "canton": ("cantones.csv", ["CODIGO", "PROVINCIA_CODIGO", "NOMBRE"]),
     "parish": ("parroquias.csv", ["CODIGO", "CANTON_CODIGO", "NOMBRE"]),
 }
+# Names of their columns in the raw rows of a hierarchy.
+CSV_COLUMNS = {"CODIGO": "code", "PROVINCIA_CODIGO": "province_code", "CANTON_CODIGO": "canton_code", "NOMBRE": "name"}
 
 
 def _gaz(spark: SparkSession, d: str) -> DataFrame:
@@ -133,21 +135,22 @@ def scan_sql_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_dump_values(TableStore(spark, scratch_path(spark, "dumps")), read_table(spark, source_dir, "sql_dumps"))
 
 
-def _dump_tuples(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    rows = txt.scan_sql_values(read_table(spark, source_dir, "sql_dumps"), DUMP_ARITY)
+def dump_tuples(dumps: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Value tuples of the province, canton and parish dump."""
+    rows = txt.scan_sql_values(dumps, DUMP_ARITY)
     return tuple(rows.where(F.col("file_name") == name) for name in (PROVINCE_DUMP, CANTON_DUMP, PARISH_DUMP))
 
 
 def hierarchy_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Positional canton and parish codes derived from the dumps."""
-    _, cantons, parishes = _dump_tuples(spark, source_dir)
+    _, cantons, parishes = dump_tuples(read_table(spark, source_dir, "sql_dumps"))
     return catalog.hierarchy_codes(cantons, parishes)
 
 
 def hierarchy_from_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coded hierarchy rows from the dumps, also written as the three
     hierarchy CSV files."""
-    rows = catalog.hierarchy_from_dumps(*_dump_tuples(spark, source_dir))
+    rows = catalog.hierarchy_from_dumps(*dump_tuples(read_table(spark, source_dir, "sql_dumps")))
     out = scratch_path(spark, "hierarchy-csv")
     stored = TableStore(spark, out).save(rows, "hierarchy_rows")
     for level, (file_name, header) in HIERARCHY_CSV.items():
@@ -157,22 +160,33 @@ def hierarchy_from_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
-def hierarchy_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keyed province, canton and parish tables from the raw CSV rows,
-    written as three tables that replace the previous hierarchy together;
-    rejected rows are written with their reason."""
-    provinces, cantons, parishes, rejects = catalog.build_hierarchy(
-        read_table(spark, source_dir, "province_rows"),
-        read_table(spark, source_dir, "canton_rows"),
-        read_table(spark, source_dir, "parish_rows"))
-    store = TableStore(spark, scratch_path(spark, "hierarchy"))
-    staged = {name: store.stage(df.drop("pos"), name)
-              for name, df in (("provinces", provinces), ("cantons", cantons), ("parishes", parishes))}
-    staged["hierarchy_rejects"] = store.stage(rejects, "hierarchy_rejects")
-    store.commit(staged)
+def publish_hierarchy(store: TableStore, province_rows: DataFrame, canton_rows: DataFrame,
+                      parish_rows: DataFrame) -> DataFrame:
+    """Write keyed province, canton and parish tables that replace the previous
+    hierarchy together, and the rejected rows with their reason.  Returns the
+    three levels as one table."""
+    provinces, cantons, parishes, rejects = catalog.build_hierarchy(province_rows, canton_rows, parish_rows)
+    tables = {"provinces": provinces.drop("pos"), "cantons": cantons.drop("pos"), "parishes": parishes.drop("pos"),
+              "hierarchy_rejects": rejects}
+    store.commit({name: store.stage(rows, name) for name, rows in tables.items()})
     return catalog.hierarchy_rows(store.read("provinces"), store.read("cantons"), store.read("parishes"))
 
 
+def hierarchy_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed province, canton and parish tables from the raw CSV rows."""
+    return publish_hierarchy(TableStore(spark, scratch_path(spark, "hierarchy")),
+                             *(read_table(spark, source_dir, f"{level}_rows") for level in ("province", "canton", "parish")))
+
+
+def load_hierarchy_csv(store: TableStore, folder: str) -> DataFrame:
+    """Publish the hierarchy from its three CSV files (see ``HIERARCHY_CSV``)."""
+    rows = []
+    for file_name, header in HIERARCHY_CSV.values():
+        found = txt.scan_csv_checked(store.spark, f"{folder}/{file_name}", header)
+        rows.append(found.select(F.col("row_no").alias("pos"), *(F.col(c.lower()).alias(CSV_COLUMNS[c]) for c in header)))
+    return publish_hierarchy(store, *rows)
+
+
 def load_canton_parents(store: TableStore, cantons: DataFrame, provinces: DataFrame) -> DataFrame:
     """Store the cantons with their province's id as ``canton_parents``, and
     those whose province code matches no province as ``canton_rejects``."""
@@ -338,6 +352,32 @@ LEFT JOIN (SELECT upper(name) AS u, min(province_id) AS province_id FROM provinc
 
 DISTINCT_MEMBERS_SQL = "SELECT DISTINCT trim(province) AS province, name AS city FROM cities"
 
+
+
+def _level_sql(rows: str, parent: str | None = None) -> str:
+    """Kept rows of one level, numbered: with a code, a name and a known parent, the first of each code."""
+    strip = "coalesce(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'), '') AS {0}".format
+    columns = ", ".join(map(strip, ["code", "name"] + ([f"{parent}_code"] if parent else [])))
+    known = f"JOIN {parent}_level p ON p.code = r.{parent}_code" if parent else ""
+    return f"""
+  SELECT row_number() OVER (ORDER BY code, pos) AS id, parent_id, code, name FROM (
+    SELECT r.pos, r.code, r.name, {'p.id' if parent else 'NULL::BIGINT'} AS parent_id,
+           row_number() OVER (PARTITION BY r.code ORDER BY r.pos) AS nth
+    FROM (SELECT pos, {columns} FROM {rows}) r {known} WHERE r.code <> '' AND r.name <> ''
+  ) WHERE nth = 1"""
+
+
+# The three levels of the hierarchy as common table expressions.
+HIERARCHY_LEVELS = f"""province_level AS ({_level_sql("province_rows")}),
+canton_level AS ({_level_sql("canton_rows", "province")}),
+parish_level AS ({_level_sql("parish_rows", "canton")})"""
+
+HIERARCHY_BUILD_SQL = f"""
+WITH {HIERARCHY_LEVELS}
+SELECT 'province' AS level, * FROM province_level
+UNION ALL SELECT 'canton', * FROM canton_level UNION ALL SELECT 'parish', * FROM parish_level
+"""
+
 FILTER_VALID_ROWS_SQL = """
 SELECT pos, s_code AS code, s_canton AS canton_code, s_name AS name FROM (
   SELECT pos,

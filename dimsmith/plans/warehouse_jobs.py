@@ -336,7 +336,7 @@ FROM ({FACT_ROWS_SQL}) GROUP BY 1
 TOP_PRODUCT_REFRESH_SQL = TOP_PRODUCT_PER_CELL_SQL
 
 # Cities numbered by id and the md5-based pick for each customer.
-_FILLED_CUSTOMERS_SQL = """
+FILLED_CUSTOMERS_SQL = """
 WITH numbered AS (SELECT city_id, row_number() OVER (ORDER BY city_id) AS no FROM cities),
 n AS (SELECT count(*) AS n FROM cities),
 picked AS (
@@ -351,14 +351,14 @@ FROM picked p LEFT JOIN numbered nb ON nb.no = p.pick
 """
 
 CUSTOMER_CITY_FILL_SQL = f"""
-SELECT customer_id, city_id, assigned FROM ({_FILLED_CUSTOMERS_SQL.format(seed=42)})
+SELECT customer_id, city_id, assigned FROM ({FILLED_CUSTOMERS_SQL.format(seed=42)})
 """
 
 ASSIGN_HASHED_CITY_SQL = f"""
-SELECT customer_id, city_id FROM ({_FILLED_CUSTOMERS_SQL.format(seed=2024)}) WHERE assigned
+SELECT customer_id, city_id FROM ({FILLED_CUSTOMERS_SQL.format(seed=2024)}) WHERE assigned
 """
 
 END_TO_END_BUILD_SQL = f"""
-WITH customers AS ({_FILLED_CUSTOMERS_SQL.format(seed=42)})
+WITH customers AS ({FILLED_CUSTOMERS_SQL.format(seed=42)})
 SELECT * FROM ({TOP_PRODUCT_PER_CELL_SQL})
 """

@@ -100,10 +100,10 @@ def scan_code_lookup(lines: DataFrame) -> DataFrame:
 
 def scan_csv_checked(spark: SparkSession, path: str,
                      required: list[str]) -> DataFrame:
-    """Read CSV files with a header, binding columns by name.
+    """Read CSV files with a header, binding columns by name, each file by its own header.
 
-    Header names are stripped and upper-cased; a missing required column is an
-    error.  Values stay text, stripped of surrounding white space, with
+    Header names are stripped and upper-cased; a file that lacks a required column
+    is an error.  Values stay text, stripped of surrounding white space, with
     absent values as ''.  A missing or empty file gives no rows.  Returns
     ``row_no`` (1-based position in its file), ``file_name`` and the required
     columns, lower-cased.  Quoted values may hold line breaks, so each file is
@@ -114,26 +114,26 @@ def scan_csv_checked(spark: SparkSession, path: str,
                             + [StructField(r.lower(), StringType()) for r in wanted])
     hconf = spark._jsc.hadoopConfiguration()
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(hconf)
-    statuses = fs.globStatus(jpath)
-    if statuses is None or len(statuses) == 0:
+    if not jpath.getFileSystem(hconf).globStatus(jpath):
         return spark.createDataFrame([], out_schema)
-    if all(s.isFile() and s.getLen() == 0 for s in statuses):
+    # A header is one line, so none has more columns than the line with most commas.
+    widest = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0]
+    if widest is None:
         return spark.createDataFrame([], out_schema)
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
-    if not raw.columns:
-        return spark.createDataFrame([], out_schema)
-    by_name: dict[str, str] = {}
-    for c in raw.columns:
-        by_name.setdefault(c.strip().upper(), c)
-    missing = [r for r in wanted if r not in by_name]
-    if missing:
-        raise ValueError(f"CSV {path} lacks required column(s): {', '.join(missing)}")
-    numbered = number_lines_in_files(raw, "row_no")
-    return numbered.select(
-        "row_no", "file_name",
-        *[F.coalesce(strip_ws(F.col(f"`{by_name[r]}`")), F.lit("")).alias(r.lower()) for r in wanted])
+    columns = [f"_c{i}" for i in range(widest)]
+    raw = (spark.read.schema(StructType([StructField(c, StringType()) for c in columns]))
+           .option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
+    records = number_lines_in_files(raw, "row_no").select("row_no", "file_name", F.array(*columns).alias("fields"))
+    headers = records.where("row_no = 1").select(
+        "file_name", F.transform("fields", lambda name: F.upper(strip_ws(name))).alias("names"))
+    lacking = F.array_except(F.array(*map(F.lit, wanted)), "names")
+    incomplete = headers.select("file_name", lacking.alias("missing")).where(F.size("missing") > 0).first()
+    if incomplete:
+        raise ValueError(f"CSV {incomplete['file_name']} lacks required column(s): {', '.join(incomplete['missing'])}")
+    return records.where("row_no > 1").join(headers, "file_name").select(
+        (F.col("row_no") - 1).alias("row_no"), "file_name",
+        *[F.coalesce(strip_ws(F.get("fields", F.array_position("names", F.lit(r)).cast("int") - 1)), F.lit("")).alias(r.lower())
+          for r in wanted])
 
 
 # --- SQL dumps ------------------------------------------------------------

@@ -65,6 +65,15 @@ def test_csv_values_with_line_breaks_return_as_written(spark, tmp_path):
     assert [(r["row_no"], r["codigo"], r["nombre"]) for r in back] == [(i + 1, *row) for i, row in enumerate(rows)]
 
 
+def test_csv_columns_follow_the_header_of_each_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("codigo,Nombre\n01,Azuay\n")
+    (tmp_path / "b.csv").write_text('extra, NOMBRE ,CODIGO\nx,"Loja,\nnorth",02\ny,Napo\n')
+    (tmp_path / "c.csv").write_text("")
+    rows = txt.scan_csv_checked(spark, f"{tmp_path}/*.csv", ["CODIGO", "NOMBRE"]).collect()
+    assert sorted((r["codigo"], r["nombre"], r["row_no"]) for r in rows) == [
+        ("", "Napo", 2), ("01", "Azuay", 1), ("02", "Loja,\nnorth", 1)]
+
+
 def test_csv_without_a_required_column_fails_and_a_missing_one_is_empty(spark, tmp_path):
     (tmp_path / "b.csv").write_text("NOMBRE\nAzuay\n")
     with pytest.raises(ValueError, match="CODIGO"):

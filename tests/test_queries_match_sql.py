@@ -8,10 +8,10 @@ import inspect
 
 import pytest
 
-from dimsmith.plans import catalog_jobs, check_jobs, report_jobs, warehouse_jobs
+from dimsmith.plans import catalog_jobs, check_jobs, location_jobs, project_run, report_jobs, warehouse_jobs
 from tests.conftest import assert_same_rows, duck_views, table_dirs
 
-MODULES = [warehouse_jobs, report_jobs, catalog_jobs, check_jobs]
+MODULES = [warehouse_jobs, report_jobs, catalog_jobs, check_jobs, location_jobs, project_run]
 
 
 def _cases():
@@ -38,3 +38,13 @@ def test_job_matches_sql(spark, folder, job, sql):
 def test_every_sql_has_a_job():
     names = {c.id for c in CASES}
     assert len(names) >= 40
+
+
+@pytest.mark.parametrize("folder", table_dirs(), ids=lambda d: d.rsplit("/", 1)[-1])
+def test_locations_below_province(spark, folder):
+    found = location_jobs.hierarchy_locations(spark, folder).collect()
+    expected = duck_views(folder).execute(location_jobs.LOCATION_MEMBERS).fetchall()
+    assert_same_rows([tuple(row)[1:] for row in found], expected)
+    assert len({row["location_key"] for row in found}) == len(found)
+    assert [row["city_id"] for row in found if row["location_key"] == 0] == [None]
+    assert sum(row["parish_id"] is not None for row in found) > 100
