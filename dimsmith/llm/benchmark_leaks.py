@@ -6,7 +6,8 @@ the same seed.  Seeds of the texts are joined with those of the benchmark, and
 each hit fixes how passage and text lie against each other.  Compared word by
 word in that position, they must agree in at least 80 % of 15 words in a row.  A passage
 shorter than a seed must occur word for word; it is found by one hash of all its
-words.
+words.  Passages of less than eight words are reported, but prove nothing: a
+single common word would otherwise condemn most texts.
 
 The benchmark is handled in blocks of bounded size, so any benchmark fits; each
 block is broadcast and costs one pass over the texts.
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from dimsmith.llm.tables import written
 from dimsmith.llm.words import hash_words, prefix_hashes, split_words
 
-# Positions that count; the others are ignored.
-MASKS = ((0, 1, 2, 5, 7, 9), (0, 2, 3, 4, 8, 9), (0, 1, 4, 6, 7, 8), (0, 3, 5, 6, 8, 9), (0, 1, 2, 3, 4, 5))
+# Positions that count; the others are ignored.  Any two positions are ignored
+# together by some mask, so ten words with two of them replaced are always found.
+MASKS = ((0, 1, 3, 4, 9), (0, 2, 5, 7, 8), (0, 5, 6, 8, 9), (1, 2, 6, 7, 9), (1, 3, 4, 5, 8), (2, 3, 4, 6, 7))
 SPAN = 10            # words under a mask
 STRETCH = 15         # words in a row that are compared
 AGREEING = 0.8       # share of them that must be equal
+FEWEST_WORDS = 8     # agreeing words that make a document contaminated; fewer can be chance
 BLOCK_WORDS = 200_000  # benchmark words per pass
 _FILTER_BITS = 22
 _AT_ONCE = 500_000   # hits expanded at once
@@ -139,42 +142,45 @@ def leak_finder(spark: SparkSession, passages: Passages):
     return lambda text: find(text.cast("binary"))
 
 
-def leak_tester(spark: SparkSession, passages: Passages):
-    """Column function: whether the text contains a passage; stops at the first."""
+def leak_tester(spark: SparkSession, passages: Passages, fewest_words: int = FEWEST_WORDS):
+    """Column function: whether the text contains a passage, with so many agreeing
+    words at least; stops at the first."""
     shared = spark.sparkContext.broadcast(passages)
 
     @F.arrow_udf("boolean")
     def test(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([any(True for _ in shared.value.matches(hash_words(split_words(raw.as_py()))))
-                            for raw in batch], pa.bool_())
+            found = (shared.value.matches(hash_words(split_words(raw.as_py()))) for raw in batch)
+            yield pa.array([any(agreeing >= fewest_words for _, agreeing in one) for one in found], pa.bool_())
 
     return lambda text: test(text.cast("binary"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """Tell for every document which benchmark passages it contains.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     (integer) and ``text``.  Returns one row per document: ``doc_id``,
     ``contaminated`` and ``leaks``, an array with the ``item_id`` of every item
-    found and ``agreeing``, its number of equal words.  Missing and empty texts
-    contain nothing.
+    found and ``agreeing``, its number of equal words.  A document is contaminated
+    if ``fewest_words`` or more agree for one item.  Missing and empty texts contain
+    nothing.
     """
     rows = docs.select("doc_id", "text", F.array().cast(_LEAKS).alias("leaks"))
     for number, passages in enumerate(blocks(benchmark)):
         if number:
             rows = written(rows, "leaks")
         rows = rows.withColumn("leaks", F.concat("leaks", leak_finder(docs.sparkSession, passages)(F.col("text"))))
-    return rows.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    contaminated = F.exists("leaks", lambda leak: leak["agreeing"] >= fewest_words)
+    return rows.select("doc_id", contaminated.alias("contaminated"), "leaks")
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that contain no benchmark passage."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
+    """The documents, with all their columns, that are not contaminated (see :func:`find_leaks`)."""
     for number, passages in enumerate(blocks(benchmark)):
         if number:
             docs = written(docs, "clean")
-        docs = docs.where(~leak_tester(docs.sparkSession, passages)(F.col("text")))
+        docs = docs.where(~leak_tester(docs.sparkSession, passages, fewest_words)(F.col("text")))
     return docs
 
 

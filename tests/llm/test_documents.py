@@ -155,7 +155,9 @@ def test_short_benchmark_items_are_found_word_for_word(spark, docs):
     found = benchmark_leaks.find_leaks(docs.where("doc_id IN (5, 7, 8)"), items).collect()
     assert sorted((r["doc_id"], *((leak["item_id"], leak["agreeing"]) for leak in r["leaks"])) for r in found) == [
         (5,), (7, (5, 9), (6, 12)), (7, (5, 9), (6, 12)), (8, (1, 4)), (8, (3, 1))]
-    assert benchmark_leaks.without_leaks(docs.where("doc_id IN (5, 7, 8)"), items).count() == 1
+    assert {r["doc_id"] for r in found if r["contaminated"]} == {7}
+    assert benchmark_leaks.without_leaks(docs.where("doc_id IN (5, 7, 8)"), items).count() == 3
+    assert benchmark_leaks.without_leaks(docs.where("doc_id IN (5, 7, 8)"), items, fewest_words=1).count() == 1
 
 
 def test_language_model_learns_from_every_text(spark, monkeypatch):
