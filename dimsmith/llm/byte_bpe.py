@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +61,18 @@ def piece_model(tokens: list[bytes]) -> bytes:
 
 
 class PartEncoder(dict):
-    """Ids of text parts, encoded when first asked for."""
+    """Ids of text parts, encoded when first asked for and held as packed 32-bit numbers."""
 
     def __init__(self, tokens: list[bytes]):
         super().__init__()
-        self._whole = {token: [rank] for rank, token in enumerate(tokens)}
+        self._whole = {token: self.held([rank]) for rank, token in enumerate(tokens)}
         self._pieces = SentencePieceProcessor(model_proto=piece_model(tokens))
         self.split = regex.compile(SPLIT_PATTERN).findall
 
+    @staticmethod
+    def held(ids: list[int]) -> bytes:
+        return array("i", ids).tobytes()
+
     def learn(self, parts: Iterable[str]) -> None:
         """Encode all parts not seen before in one call, which costs half as
         much as a call for each."""
@@ -76,37 +80,28 @@ class PartEncoder(dict):
         raw = [part.encode() for part in new]
         for part, token, ids in zip(new, raw, self._pieces.encode(list(map(_spell, raw)), num_threads=1)):
             # A part that is a token itself stays whole even where no merges lead to it.
-            self[part] = self._whole.get(token) or ids
+            self[part] = self._whole.get(token) or self.held(ids)
 
-    def __missing__(self, part: str) -> list[int]:
+    def __missing__(self, part: str):
         self.learn([part])
         return self[part]
 
-    def count(self, part: str) -> int:
-        return len(self[part])
-
     def forget(self) -> None:
         """Free the remembered parts when they have become many."""
         if len(self) > _REMEMBERED:
             self.clear()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         self.forget()
         parts = self.split(text)
         self.learn(parts)
-        return list(chain.from_iterable(map(self.__getitem__, parts)))
+        return np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32)
 
 
-def encoder(tokens: list[bytes]):
-    """Column function: token ids of a text (``array<int>``; a missing text has none)."""
+class PartCounter(PartEncoder):
+    """Token counts of text parts, without their ids."""
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parts = PartEncoder(tokens)
-        for batch in batches:
-            yield pa.array([parts.encode(text.as_py() or "") for text in batch], pa.list_(pa.int32()))
-
-    return encode
+    held = staticmethod(len)
 
 
 def join_tokens(vocabulary: pa.Array, ids: pa.Array) -> pa.Array:
@@ -119,27 +114,33 @@ def join_tokens(vocabulary: pa.Array, ids: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), found.buffers()[2]])
 
 
-def decoder(tokens: list[bytes]):
-    """Column function: the bytes that token ids stand for (missing ids give none)."""
+def encoder(tokens: list[bytes]):
+    """Column function: ``token_ids`` of a text and the bytes ``decoded`` from them.
+
+    Both come from one call, so a task needs one Python worker and the ids
+    travel once.  A missing text has no ids and no bytes."""
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = pa.array(tokens, pa.binary())
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts, vocabulary = PartEncoder(tokens), pa.array(tokens, pa.binary())
         for batch in batches:
-            yield join_tokens(vocabulary, batch)
+            found = [parts.encode(text.as_py() or "") for text in batch]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
+            yield pa.StructArray.from_arrays([ids, join_tokens(vocabulary, ids)], ["token_ids", "decoded"])
 
-    return decode
+    return encode
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded`` (the ids' bytes, equal to the text's).
 
-    All rows and columns stay; columns of these two names are replaced.  The
-    rank file is read here and sent to the executors, about 1 MB.
+    All rows and columns stay; columns of these two names are replaced.  Bytes
+    that are not valid UTF-8 count as U+FFFD.  The rank file is read here and
+    sent to the executors, about 1 MB.
     """
-    tokens = read_ranks(ranks_path)
-    return (docs.withColumn("token_ids", encoder(tokens)(F.col(text)))
-            .withColumn("decoded", decoder(tokens)(F.col("token_ids"))))
+    found = docs.withColumn("token_ids", encoder(read_ranks(ranks_path))(F.make_valid_utf8(F.col(text))))
+    return found.withColumn("decoded", F.col("token_ids.decoded")).withColumn("token_ids", F.col("token_ids.token_ids"))
 
 
 def ids_digest(ids: Column) -> Column:

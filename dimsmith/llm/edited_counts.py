@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimsmith.llm.byte_bpe import PartEncoder, read_ranks
+from dimsmith.llm.byte_bpe import PartCounter, read_ranks
 
 LEAF = 32        # parts per leaf
 _LOOK_AHEAD = 2  # characters after a part that can decide where it ends
@@ -25,13 +25,13 @@ _LOOK_AHEAD = 2  # characters after a part that can decide where it ends
 class CountTree:
     """Parts of one text under a segment tree of character and token sums."""
 
-    def __init__(self, text: str, encoder: PartEncoder):
-        self.encoder = encoder
+    def __init__(self, text: str, counter: PartCounter):
+        self.counter = counter
         self.encoded = 0  # parts encoded for edits
-        self._build(encoder.split(text))
+        self._build(counter.split(text))
 
     def _build(self, parts: list[str]) -> None:
-        self.encoder.learn(parts)
+        self.counter.learn(parts)
         self.leaves = [parts[i:i + LEAF] for i in range(0, len(parts), LEAF)] or [[]]
         self.size = 1 << (len(self.leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.size), [0] * (2 * self.size)
@@ -42,7 +42,7 @@ class CountTree:
 
     def _sum_leaf(self, i: int, leaf: list[str]) -> None:
         self.chars[self.size + i] = sum(map(len, leaf))
-        self.tokens[self.size + i] = sum(map(self.encoder.count, leaf))
+        self.tokens[self.size + i] = sum(map(self.counter.__getitem__, leaf))
 
     def _sum_node(self, node: int) -> None:
         for sums in (self.chars, self.tokens):
@@ -124,7 +124,7 @@ class CountTree:
                 length, i = length + len(region[-1]), i + 1
                 old_ends[length] = (leaf, i)
             at_end = i == len(self.leaves[leaf]) and not any(self.leaves[leaf + 1:])
-            fresh = self.encoder.split("".join(region))
+            fresh = self.counter.split("".join(region))
             for n, end in enumerate(accumulate(map(len, fresh), initial=0)):
                 if end in old_ends and (at_end or end + _LOOK_AHEAD <= length):
                     return fresh[:n], *old_ends[end]
@@ -145,21 +145,21 @@ def count_edited(docs: DataFrame, ranks_path: str) -> DataFrame:
     tokens = read_ranks(ranks_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(tokens)
+        counter = PartCounter(tokens)
         for batch in batches:
             rows = []
             for text, edits in zip(batch.column("text"), batch.column("edits")):
-                tree = CountTree(text.as_py() or "", encoder)
+                tree = CountTree(text.as_py() or "", counter)
                 before = tree.n_tokens
                 for edit in edits.as_py() or ():
                     if edit:
                         tree.replace(edit["start"] or 0, edit["length"] or 0, edit["text"] or "")
                 rows.append((before, tree.n_tokens, tree.encoded))
-                encoder.forget()
+                counter.forget()
             sums = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 3
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *sums],
                                              ["doc_id", "tokens_before", "n_tokens", "parts_encoded"])
 
     edits = F.col("edits").cast("array<struct<start: int, length: int, text: string>>")
-    return docs.select(F.col("doc_id").cast("long"), "text", edits.alias("edits")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"), edits.alias("edits")).mapInArrow(
         count, "doc_id long, tokens_before long, n_tokens long, parts_encoded long")

@@ -85,7 +85,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from all rows that have both ``lang`` and ``text``."""
-    counted = (labelled.select("lang", "text").dropna().mapInArrow(_count, "lang string, bucket int, n long")
+    counted = (labelled.select("lang", F.make_valid_utf8("text").alias("text")).dropna().mapInArrow(_count, "lang string, bucket int, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())
     column = counted["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(int)
@@ -114,7 +114,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 langs[known], scores[known] = shared.value.classify([texts[i] for i in known])
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return (docs.withColumn("_language", predict("text"))
+    return (docs.withColumn("_language", predict(F.make_valid_utf8("text")))
             .withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language"))
 
 

@@ -152,7 +152,8 @@ def normal_documents(members: DataFrame) -> DataFrame:
     estimates = written(_with_root(estimates), "normal-documents")
     for _ in range(STEPS):
         near = members.join(estimates, "pool").select("pool", *names, _distance().alias("distance"))
-        limits = near.groupBy("pool").agg(F.percentile_approx("distance", CORE).alias("limit"))
+        # Written, so that its size is known and no join has to gather a pool in one task.
+        limits = written(near.groupBy("pool").agg(F.percentile_approx("distance", CORE).alias("limit")), "core-limits")
         core = near.join(limits, "pool").where("distance <= limit").groupBy("pool").agg(
             *(F.avg(name).alias(f"centre{i}") for i, name in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"cov{i}{j}") for i, j in pairs))

@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
     one_each = (labels.where("doc_id IS NOT NULL").groupBy("doc_id")
                 .agg(*(F.coalesce(F.max(c), F.lit(0)).cast("int").alias(c) for c in categories)))
     sample = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
     index = {feature: i for i, feature in enumerate(_distinguishing(examples, categories))}
 
     @F.arrow_udf("array<int>")
@@ -159,7 +159,7 @@ def scorer(chain: Chain):
             found = [chain.predict(texts[i:i + 1000]) for i in range(0, len(texts), 1000)]
             yield pa.array([p for part in found for p in part.tolist()], pa.list_(pa.float64()))
 
-    return score
+    return lambda text: score(F.make_valid_utf8(text))
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> Chain:

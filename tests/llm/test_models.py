@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from dimsmith.llm import attention, toxicity
+from dimsmith.llm import attention, byte_bpe, language_id, toxicity
 from dimsmith.llm.benchmark_leaks import Passages
-from dimsmith.llm.byte_bpe import SPLIT_PATTERN, PartEncoder, join_tokens, read_ranks
-from dimsmith.llm.edited_counts import CountTree
+from dimsmith.llm.byte_bpe import SPLIT_PATTERN, PartCounter, PartEncoder, join_tokens, read_ranks
+from dimsmith.llm.edited_counts import CountTree, count_edited
 from dimsmith.llm.sharding import permute
 from dimsmith.llm.superminhash import signature_length, signatures
 from dimsmith.llm.words import hash_words, mix
@@ -35,16 +35,16 @@ def test_encoding_equals_tiktoken(tokens):
                               mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
     encoder, rng = PartEncoder(tokens), random.Random(1)
     for text in ["", "a" * 3000, " " * 500, "<|endoftext|>", *(some_text(rng, rng.randint(1, 60)) for _ in range(2000))]:
-        ids = encoder.encode(text)
+        ids = encoder.encode(text).tolist()
         assert ids == plain.encode_ordinary(text)
         assert b"".join(tokens[i] for i in ids).decode() == text
 
 
 def test_edited_tree_equals_encoding_anew(tokens):
-    encoder, rng = PartEncoder(tokens), random.Random(2)
+    encoder, counter, rng = PartEncoder(tokens), PartCounter(tokens), random.Random(2)
     for _ in range(400):
         text = some_text(rng, rng.choice([0, 3, 60, 1500]))
-        tree = CountTree(text, encoder)
+        tree = CountTree(text, counter)
         for _ in range(4):
             start, length = rng.randint(0, len(text) + 2), rng.choice([0, 1, 40, 900])
             new = some_text(rng, rng.choice([0, 1, 9, 500]))
@@ -56,7 +56,7 @@ def test_edited_tree_equals_encoding_anew(tokens):
 
 
 def test_an_edit_encodes_its_surroundings_only(tokens):
-    tree = CountTree("one more word " * 5000, PartEncoder(tokens))
+    tree = CountTree("one more word " * 5000, PartCounter(tokens))
     tree.replace(30_000, 3, "new")
     assert tree.encoded < 20
 
@@ -128,3 +128,23 @@ def test_tokens_of_several_lists_are_joined_in_place():
     assert join_tokens(vocabulary, ids).to_pylist() == [b"aa", b"", b"\xc3\xa9 b", b"", b"\xa9 b"]
     assert join_tokens(vocabulary, ids[2:4]).to_pylist() == [b"\xc3\xa9 b", b""]
     assert join_tokens(vocabulary, ids[:0]).to_pylist() == []
+
+
+def test_invalid_bytes_count_as_replacement_characters(spark):
+    # Made up: a text with a byte that is not valid UTF-8.
+    docs = spark.sql("SELECT 1L AS doc_id, 'en' AS lang, cast(unhex('6162FF63') AS string) AS text, "
+                     "array(named_struct('start', 1, 'length', 1, 'text', 'x')) AS edits")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    assert bytes(byte_bpe.encode_documents(docs, ranks).first().decoded).decode() == "ab�c"
+    assert count_edited(docs, ranks).first().n_tokens > 0
+    assert language_id.identify(docs, language_id.train(docs)).first().lang_pred == "en"
+
+
+def test_ten_words_with_two_replaced_are_always_found():
+    words = hash_words([b"w%d" % i for i in range(10)])
+    passages, other = Passages([([7], words)]), hash_words([b"x%d" % i for i in range(30)])
+    for i in range(10):
+        for j in range(i):
+            changed = words.copy()
+            changed[[i, j]] = other[[i, j]]
+            assert passages.find(np.concatenate([other[:13], changed, other[13:]])) == [(7, 8)]
