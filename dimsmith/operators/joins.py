@@ -9,10 +9,13 @@ adaptive execution splits skewed keys (a hot product or customer).
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimsmith.functions import UNKNOWN_PLACE, category_member, hashed_pick, space_trim
+from dimsmith.functions import UNKNOWN_PLACE, category_member, hashed_pick, space_trim, strip_ws
 
 def lookup_with_fallback(places: DataFrame, lookup: DataFrame, country: str,
                          code_col: str = "province_code", out_col: str = "province") -> DataFrame:
@@ -47,6 +50,34 @@ def join_ci_name(cities: DataFrame, provinces: DataFrame) -> DataFrame:
             .drop("_pname"))
 
 
+def without_accents(names: pd.Series) -> pd.Series:
+    """Lower-cased names without accents and surrounding white space."""
+    letters = names.str.lower().str.normalize("NFD")
+    plain = letters.map(lambda name: "".join(c for c in name if unicodedata.category(c) != "Mn"), na_action="ignore")
+    return plain.str.strip()
+
+
+def suggest_province_matches(cities: DataFrame, provinces: DataFrame) -> DataFrame:
+    """The nearest province for each province name that :func:`join_ci_name` leaves
+    unmatched: ``name, cities, province_id, suggestion, distance``.
+
+    Names are compared by edit distance, without regard to case and accents; ties go to
+    the smallest id.  Every name gets a suggestion, however far.  Each distinct name
+    is compared once with the country's provinces, a list of fixed size."""
+    unmatched = join_ci_name(cities.select("city_id", "province"), provinces).where("province_id IS NULL")
+    names = (unmatched.groupBy(strip_ws("province").alias("name")).agg(F.count(F.lit(1)).alias("cities"))
+             .where("name <> ''"))
+    fold = F.pandas_udf(without_accents, "string")
+    known = provinces.select("province_id", "name", fold("name").alias("folded")).collect()
+    if not known:
+        raise ValueError("no provinces to suggest")
+    nearest = F.array_min(F.array(*(
+        F.struct(F.levenshtein("folded", F.lit(p["folded"])).alias("distance"),
+                 F.lit(p["province_id"]).alias("province_id"), F.lit(p["name"]).alias("suggestion")) for p in known)))
+    return (names.withColumn("folded", fold("name")).withColumn("nearest", nearest)
+            .select("name", "cities", "nearest.province_id", "nearest.suggestion", "nearest.distance"))
+
+
 def lookup_scalar_key(df: DataFrame, dim: DataFrame, name_col: str, dim_name: str = "name",
                       dim_key: str = "category_key") -> DataFrame:
     """Add the key of the dimension member whose name equals ``name_col``

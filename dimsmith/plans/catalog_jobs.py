@@ -25,6 +25,7 @@ from dimsmith.operators.clean import (
 )
 from dimsmith.operators.joins import join_ci_name as _join_ci_name
 from dimsmith.operators.joins import resolve_parent_key as _resolve_parent_key
+from dimsmith.operators.joins import suggest_province_matches as _suggest_province_matches
 from dimsmith.plans import catalog
 from dimsmith.plans.warehouse import ensure_unknown_member as _ensure_unknown_member
 from dimsmith.session import scratch_path
@@ -218,6 +219,11 @@ def join_ci_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return linked.select("city_id", "province", "province_id")
 
 
+def suggest_province_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest province for each province name of the catalog that matches none."""
+    return _suggest_province_matches(read_table(spark, source_dir, "cities"), read_table(spark, source_dir, "provinces"))
+
+
 def distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (province, city) location members of the city catalog."""
     cities = read_table(spark, source_dir, "cities")
@@ -350,6 +356,19 @@ LEFT JOIN (SELECT upper(name) AS u, min(province_id) AS province_id FROM provinc
   ON p.u = upper(trim(c.province))
 """
 
+SUGGEST_PROVINCE_MATCHES_SQL = f"""
+WITH names AS (
+  SELECT regexp_replace(province, '^\\s+|\\s+$', '', 'g') AS name, count(*) AS cities
+  FROM ({JOIN_CI_NAME_SQL}) WHERE province_id IS NULL GROUP BY 1
+),
+compared AS (
+  SELECT n.name, n.cities, p.province_id, p.name AS suggestion,
+         levenshtein(strip_accents(lower(n.name)), strip_accents(lower(trim(p.name))))::INT AS distance
+  FROM names n CROSS JOIN provinces p WHERE n.name <> ''
+)
+SELECT * FROM compared QUALIFY row_number() OVER (PARTITION BY name ORDER BY distance, province_id) = 1
+"""
+
 DISTINCT_MEMBERS_SQL = "SELECT DISTINCT trim(province) AS province, name AS city FROM cities"
 
 
