@@ -19,7 +19,7 @@ from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -130,10 +130,13 @@ def scan_csv_checked(spark: SparkSession, path: str,
     incomplete = headers.select("file_name", lacking.alias("missing")).where(F.size("missing") > 0).first()
     if incomplete:
         raise ValueError(f"CSV {incomplete['file_name']} lacks required column(s): {', '.join(incomplete['missing'])}")
+
+    def value(name: str) -> Column:
+        place = F.array_position("names", F.lit(name)).cast("int") - 1
+        return F.coalesce(strip_ws(F.get("fields", place)), F.lit("")).alias(name.lower())
+
     return records.where("row_no > 1").join(headers, "file_name").select(
-        (F.col("row_no") - 1).alias("row_no"), "file_name",
-        *[F.coalesce(strip_ws(F.get("fields", F.array_position("names", F.lit(r)).cast("int") - 1)), F.lit("")).alias(r.lower())
-          for r in wanted])
+        (F.col("row_no") - 1).alias("row_no"), "file_name", *map(value, wanted))
 
 
 # --- SQL dumps ------------------------------------------------------------
