@@ -51,10 +51,11 @@ def join_ci_name(cities: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def without_accents(names: pd.Series) -> pd.Series:
-    """Lower-cased names without accents and surrounding white space."""
+    """Lower-cased names without accents and surrounding white space, each inner run of
+    white space as one space."""
     letters = names.str.lower().str.normalize("NFD")
     plain = letters.map(lambda name: "".join(c for c in name if unicodedata.category(c) != "Mn"), na_action="ignore")
-    return plain.str.strip()
+    return plain.map(lambda name: " ".join(name.split()), na_action="ignore")
 
 
 def suggest_province_matches(cities: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -78,6 +79,31 @@ def suggest_province_matches(cities: DataFrame, provinces: DataFrame) -> DataFra
             .select("name", "cities", "nearest.province_id", "nearest.suggestion", "nearest.distance"))
 
 
+def match_parishes(cities: DataFrame, parishes: DataFrame) -> DataFrame:
+    """The parish with the nearest name for each city: ``city_id, name, province,
+    canton_code, canton, parish_code, parish, distance``.
+
+    ``parishes`` holds ``province, canton_code, canton, parish_code, parish``.  Names are
+    compared by edit distance, without regard to case, accents and white space; ties go
+    to the smallest code.  A city is compared with the parishes of its province, or with
+    all of the country when its province has none or is unknown.  Parishes travel as one
+    list per province, so cities are neither multiplied nor grouped."""
+    fold = F.pandas_udf(without_accents, "string")
+    parish = F.struct(fold("parish").alias("folded"), "parish_code", "parish", "canton_code", "canton").alias("entry")
+    # Stored hierarchies are small; the lists are bounded by the country's parishes.
+    entries = parishes.select(fold("province").alias("_province"), parish)
+    by_province = entries.groupBy("_province").agg(F.collect_list("entry").alias("_near"))
+    country = entries.agg(F.collect_list("entry")).scalar()
+    compared = (cities.select("city_id", "name", "province", fold("name").alias("_name"), fold("province").alias("_province"))
+                .join(by_province, "_province", "left").withColumn("_near", F.coalesce("_near", country)))
+    best = F.array_min(F.transform("_near", lambda p: F.struct(
+        F.levenshtein(F.col("_name"), p["folded"]).alias("distance"), p["parish_code"].alias("parish_code"),
+        p["parish"].alias("parish"), p["canton_code"].alias("canton_code"), p["canton"].alias("canton"))))
+    return compared.withColumn("_best", best).select(
+        "city_id", "name", "province",
+        *(f"_best.{c}" for c in ("canton_code", "canton", "parish_code", "parish", "distance")))
+
+
 def lookup_scalar_key(df: DataFrame, dim: DataFrame, name_col: str, dim_name: str = "name",
                       dim_key: str = "category_key") -> DataFrame:
     """Add the key of the dimension member whose name equals ``name_col``

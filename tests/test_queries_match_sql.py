@@ -8,10 +8,10 @@ import inspect
 
 import pytest
 
-from dimsmith.plans import catalog_jobs, check_jobs, location_jobs, project_run, report_jobs, warehouse_jobs
+from dimsmith.plans import analysis_jobs, catalog_jobs, check_jobs, location_jobs, project_run, report_jobs, warehouse_jobs
 from tests.conftest import assert_same_rows, duck_views, table_dirs
 
-MODULES = [warehouse_jobs, report_jobs, catalog_jobs, check_jobs, location_jobs, project_run]
+MODULES = [warehouse_jobs, report_jobs, catalog_jobs, check_jobs, location_jobs, project_run, analysis_jobs]
 
 
 def _cases():
