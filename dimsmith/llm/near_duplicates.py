@@ -7,10 +7,13 @@
 2. Documents that share a band are candidates.  Each is tied to the smallest
    document of the band's bucket, and the connected components of these ties
    are *families*: every candidate pair lies inside one family.
-3. The shingle sets of each family are compared in full.  A large family is
-   dealt into blocks, and each pair of blocks is one unit of work, so neither
-   memory nor a task grows with the family.  Only the links that hold the
-   linked documents together leave a task, never all pairs.
+3. The shingle sets of each family are compared in full.  A large family is first
+   taken apart: two sets can only be linked if they share one of their rarest
+   shingles, so documents with nothing in common but boilerplate part here.  What
+   remains together is compared with its first document.  Those linked with it are
+   connected already, and only the others are compared with all, block by block, so
+   neither memory nor a task grows with the family.  Only the links that hold
+   documents together leave a task, never all pairs.
 4. Connected components of the confirmed links are the groups.
 
 Bands are numerous enough that a pair at the similarity bound shares none with
@@ -33,7 +36,8 @@ from dimsmith.llm.words import hash_words, mix, shingles, split_words
 
 ROWS = 6          # signature components per band
 MISS = 1e-6       # chance of overlooking a pair at the similarity bound
-BLOCK = 64        # documents of a large family compared with as many others at once
+BLOCK = 64        # documents compared with as many others at once; larger families are taken apart
+COUNTERS = 1 << 18    # counters that tell frequent shingles from rare ones
 _ELEMENTS = 400_000   # shingles signed at once
 _COLUMNS = 16_384     # shingles compared at once
 
@@ -73,14 +77,20 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int, similarity: float) -
             yield sketch(ids, sets)
 
 
+def _tied(keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """``node`` and ``component`` of all sets connected by equal ``keys``."""
+    shared = written(keyed.groupBy(*keys).agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+                     .where("first < last").drop("last"), "buckets")
+    tied = written(connected_components(keyed.join(shared, keys).select("set_id", "first")), "components")
+    # The smallest set stands for the others but has no pointer of its own.
+    return tied.union(tied.select(F.col("component").alias("node"), "component").distinct())
+
+
 def _families(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all sets that share a band with another set."""
     banded = sketches.join(sets, "digest").where("doc_id = set_id").select(
         "set_id", F.posexplode("bands").alias("band", "value"))
-    shared = written(banded.groupBy("band", "value").agg(F.min("set_id").alias("first"),
-                                                         F.max("set_id").alias("last"))
-                     .where("first < last").drop("last"), "buckets")
-    return connected_components(banded.join(shared, ["band", "value"]).select("set_id", "first"))
+    return _tied(banded, ["band", "value"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -95,8 +105,52 @@ def _with_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 found.append(members.tobytes())
         kept = batch.take(pa.array(keep, pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [kept.column("set_id"), kept.column("family"), kept.column("blocks"), pa.array(found, pa.binary())],
-            ["set_id", "family", "blocks", "members"])
+            [kept.column("set_id"), kept.column("family"), kept.column("large"), pa.array(found, pa.binary())],
+            ["set_id", "family", "large", "members"])
+
+
+def _counter(members: np.ndarray) -> np.ndarray:
+    return (members & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for raw in batch.column("members"):
+            counts += np.bincount(_counter(np.frombuffer(raw.as_py(), np.uint64)), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def rarest(members: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that two sets with a similarity of
+    ``percent`` or more have one of them in common.
+
+    Linked sets share at least ``percent`` per cent of either set.  In any order that is
+    the same for all sets, the first of the shared shingles is therefore among the first
+    ``100 - percent`` per cent, plus one.  Counters that several shingles share
+    only make the order less sharp."""
+    needed = -(-percent * len(members) // 100)
+    return members[np.lexsort((members, counts[_counter(members)]))[:len(members) - needed + 1]]
+
+
+def _rare_keys(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [rarest(np.frombuffer(raw.as_py(), np.uint64), counts, percent).view(np.int64) for raw in batch.column("members")]
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("family"), pa.array(keys, pa.list_(pa.int64()))],
+                                         ["set_id", "family", "keys"])
+
+
+def _like_first(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether each set is linked with the first one of its part."""
+    for batch in batches:
+        linked = []
+        for raw, first in zip(batch.column("members"), batch.column("first")):
+            a, b = np.frombuffer(raw.as_py(), np.uint64), np.frombuffer(first.as_py(), np.uint64)
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("part"), pa.array(linked, pa.bool_())],
+                                         ["set_id", "part", "linked"])
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -132,6 +186,43 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": ids[other], "target": ids[lowest[other]]})
 
 
+def _in_blocks(sets: DataFrame, compared: DataFrame) -> DataFrame:
+    """Each set once for every pair of blocks that it belongs to.
+
+    The sets that are not linked with the first one of their part fill the first blocks
+    of the part (``others``).  Pairs of the remaining blocks are left out, as
+    their sets are connected already."""
+    def blocks(condition: str):
+        return F.ceil(F.count_if(F.expr(condition)) / BLOCK).cast("int")
+
+    counts = compared.groupBy("part").agg(blocks("NOT linked").alias("others"), blocks("linked").alias("near")).where("others > 0")
+    chosen = F.when(F.col("linked"), F.col("others") + F.pmod(F.xxhash64("set_id"), "near")).otherwise(
+        F.pmod(F.xxhash64("set_id"), "others")).cast("int")
+    partners = F.expr("sequence(0, IF(linked, others, others + near) - 1)")
+    return (sets.select("set_id", "members").join(compared.join(counts, "part").withColumn("own", chosen), "set_id")
+            .withColumn("other", F.explode(partners)).where("own <> other")
+            .select("part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "members"))
+
+
+def _large_family_links(large: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the documents of families with more than a block of sets."""
+    found = (large.select("members").mapInArrow(_count_shingles, "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    keyed = (large.mapInArrow(lambda batches: _rare_keys(batches, counts, percent), "set_id long, family long, keys array<long>")
+             .select("set_id", "family", F.explode("keys").alias("key")))
+    parts = _tied(keyed, ["family", "key"]).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
+    together = large.select("set_id", "members").join(parts, "set_id")
+    first = together.where("set_id = part").select("part", F.col("members").alias("first")).dropDuplicates(["part"])
+    compared = written(together.join(first, "part").select("set_id", "part", "members", "first")
+                       .mapInArrow(lambda batches: _like_first(batches, percent), "set_id long, part long, linked boolean").distinct(),
+                       "compared")
+    return (compared.where("linked AND set_id <> part").select(F.col("set_id").alias("node"), F.col("part").alias("target"))
+            .union(_in_blocks(large, compared).groupBy("part", "low", "high")
+                   .applyInArrow(lambda table: _links(table, percent), "node long, target long")))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingle sets are alike.
 
@@ -154,24 +245,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                     "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     sets = written(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
                    .groupBy("digest").agg(F.min("doc_id").alias("set_id")), "sets")
-    families = written(_families(sketches.select("doc_id", "digest", "bands"), sets), "families")
-    blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    # The smallest member stands for its family but has no pointer of its own.
-    members = families.select("node", "component").union(
-        blocks.select(F.col("component").alias("node"), "component"))
-    members = (written(members.join(blocks, "component"), "members").join(sets, F.col("node") == F.col("set_id"))
-               .select("set_id", F.col("component").alias("family"), "blocks", "digest"))
-    compared = (docs.select(F.col("doc_id").cast("long").alias("set_id"), F.col("text").cast("binary").alias("raw"))
-                .join(members, "set_id").select("set_id", "family", "blocks", "digest", "raw")
-                .mapInArrow(lambda batches: _with_sets(batches, size),
-                            "set_id long, family long, blocks int, members binary"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    pairs = (compared.withColumn("own", own)
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .where("blocks = 1 OR own <> other")
-             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
-    links = (pairs.select("family", "low", "high", "set_id", "members").groupBy("family", "low", "high")
-             .applyInArrow(lambda table: _links(table, percent), "node long, target long"))
+    families = _families(sketches.select("doc_id", "digest", "bands"), sets)
+    sizes = families.groupBy("component").agg((F.count(F.lit(1)) > BLOCK).alias("large"))
+    members = (written(families.join(sizes, "component"), "members").join(sets, F.col("node") == F.col("set_id"))
+               .select("set_id", F.col("component").alias("family"), "large", "digest"))
+    compared = written(
+        docs.select(F.col("doc_id").cast("long").alias("set_id"), F.col("text").cast("binary").alias("raw"))
+        .join(members, "set_id").select("set_id", "family", "large", "digest", "raw")
+        .mapInArrow(lambda batches: _with_sets(batches, size), "set_id long, family long, large boolean, members binary"),
+        "family_sets")
+    links = (compared.where("NOT large").select("family", "set_id", "members").groupBy("family")
+             .applyInArrow(lambda table: _links(table, percent), "node long, target long")
+             .union(_large_family_links(compared.where("large"), percent)))
     groups = connected_components(links)
     named = written(sets.join(groups, F.col("set_id") == F.col("node"), "left")
                     .select("digest", F.coalesce("component", "set_id").alias("component_id")), "groups")

@@ -64,23 +64,51 @@ def test_near_duplicates(docs):
     assert len(left) == 12 and 1 in left and 2 not in left and None in left
 
 
-@pytest.mark.parametrize("folder", table_dirs()[:1])
-def test_near_duplicates_equal_brute_force(spark, folder):
-    texts = {r["doc_id"]: (r["text"] or "").encode().lower().split()
-             for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
-    sets = {i: {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set() for i, w in texts.items()}
+def linked_groups(texts: dict, size: int, percent: int) -> dict:
+    """Smallest linked document and number of shingles of each, from all pairs."""
+    texts = {i: (t or "").encode().lower().split() for i, t in texts.items()}
+    sets = {i: {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set() for i, w in texts.items()}
     lowest = {i: i for i in sets}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in sets:
         before = dict(lowest)
         for a, b in links:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
         if before == lowest:
             break
+    return {i: (lowest[i], len(sets[i])) for i in sets}
+
+
+@pytest.mark.parametrize("folder", table_dirs()[:1])
+def test_near_duplicates_equal_brute_force(spark, folder):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     rows = near_duplicates.near_duplicate_documents(spark, folder).collect()
-    assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in rows} == {
-        i: (lowest[i], len(sets[i])) for i in sets}
+    assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in rows} == linked_groups(texts, 3, 85)
+
+
+def test_large_families(spark, monkeypatch):
+    """Documents with the same boilerplate are not compared with each other; near copies of
+    one text are compared with the first of them; a chain, in which only neighbours are
+    alike, is compared in blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    texts = {i: words(0, 60) + " " + words(1000 * i, 30) for i in range(1, 200)}
+    texts |= {i: words(500_000, 100) + f" edit{i}" for i in range(200, 300)}
+    texts |= {i: words(600_000 + 3 * i, 100) for i in range(300, 400)}
+    texts[400] = texts[7] + " more"
+    sent = []
+
+    def watched(sets, compared, deal=near_duplicates._in_blocks):
+        blocks = deal(sets, compared)
+        sent.extend(r["set_id"] for r in blocks.select("set_id").collect())
+        return blocks
+
+    monkeypatch.setattr(near_duplicates, "_in_blocks", watched)
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()) * 2, SHORT)).collect()
+    expected = linked_groups(texts, 5, 80)
+    assert len(rows) == 800 and {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in rows} == expected
+    assert [expected[i][0] for i in (8, 299, 399, 400)] == [8, 200, 300, 7]
+    assert sent and set(sent) <= set(range(300, 400))
 
 
 @pytest.mark.parametrize("folder", table_dirs())
