@@ -116,8 +116,8 @@ def _counter(members: np.ndarray) -> np.ndarray:
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        for raw in batch.column("members"):
-            counts += np.bincount(_counter(np.frombuffer(raw.as_py(), np.uint64)), minlength=COUNTERS)
+        members = np.frombuffer(b"".join(batch.column("members").to_pylist()), np.uint64)
+        counts += np.bincount(_counter(members), minlength=COUNTERS)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
