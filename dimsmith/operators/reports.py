@@ -36,14 +36,20 @@ def best_by(df: DataFrame, group: list[str], units: str, tie: str | list[str],
     return out.select(*group, *[F.col(f"_best._keep_{c}").alias(c) for c in keep])
 
 
+def _cell_of(star_rows: DataFrame) -> list[str]:
+    """The columns of a cell.  The time key, one for each date, changes no group; rows
+    that are shuffled by it stay where they are."""
+    return ["time_key", *CELL] if "time_key" in star_rows.columns else CELL
+
+
 def units_by_cell(star_rows: DataFrame) -> DataFrame:
     """Units per date, category, province, city and product description.
 
     ``star_rows`` holds fact rows with ``date, category, province, city,
-    product, quantity``.  Products sharing a description pool; NULL is a
-    value in every grouping column.
+    product, quantity`` and perhaps ``time_key``.  Products sharing a description
+    pool; NULL is a value in every grouping column.
     """
-    summed = star_rows.groupBy(*CELL, "product").agg(F.sum("quantity").alias("units"))
+    summed = star_rows.groupBy(*_cell_of(star_rows), "product").agg(F.sum("quantity").alias("units"))
     return summed.select("date", F.year("date").cast("int").alias("year"),
                          F.month("date").cast("int").alias("month"),
                          "category", "province", "city", "product", "units")
@@ -53,8 +59,9 @@ def top_product_per_cell(star_rows: DataFrame) -> DataFrame:
     """The best-selling description per (date, category, province, city):
     most units, NULL totals last, ties to the smallest description, NULL
     description last."""
-    per_product = star_rows.groupBy(*CELL, "product").agg(F.sum("quantity").alias("units"))
-    best = best_by(per_product, CELL, "units", "product", ["product", "units"])
+    cell = _cell_of(star_rows)
+    per_product = star_rows.groupBy(*cell, "product").agg(F.sum("quantity").alias("units"))
+    best = best_by(per_product, cell, "units", "product", ["product", "units"])
     return best.select("date", F.year("date").cast("int").alias("year"),
                        F.month("date").cast("int").alias("month"),
                        "category", "province", "city", "product", "units")

@@ -61,20 +61,20 @@ def join_star(spark: SparkSession, source_dir: str) -> DataFrame:
 def units_by_cell(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units per date, category, province, city and product description."""
     _, star = build_star(spark, load_sales_sources(spark, source_dir))
-    return reports.units_by_cell(_join_star(star))
+    return reports.units_by_cell(_join_star(star, by_time=True))
 
 
 def top_product_per_cell(spark: SparkSession, source_dir: str) -> DataFrame:
     """The best-selling product description of every (date, category,
     province, city) cell of a freshly loaded star."""
     _, star = build_star(spark, load_sales_sources(spark, source_dir))
-    return reports.top_product_per_cell(_join_star(star))
+    return reports.top_product_per_cell(_join_star(star, by_time=True))
 
 
 def top_product_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """As :func:`top_product_per_cell` with the time dimension at day grain."""
     _, star = build_star(spark, load_sales_sources(spark, source_dir), grain="day")
-    return reports.top_product_per_cell(_join_star(star))
+    return reports.top_product_per_cell(_join_star(star, by_time=True))
 
 
 def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,7 +243,7 @@ def sink_partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_top_product(store: TableStore, star: Star, name: str = "top_product") -> DataFrame:
     """Materialise the best seller per cell as a stored table, replacing the
     previous content as a whole."""
-    return store.save(reports.top_product_per_cell(_join_star(star)), name)
+    return store.save(reports.top_product_per_cell(_join_star(star, by_time=True)), name)
 
 
 def top_product_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

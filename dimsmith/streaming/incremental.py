@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dimsmith import schemas
 from dimsmith.operators.merge import merge_upsert
-from dimsmith.plans.warehouse import fact_rows, load_warehouse, read_star
+from dimsmith.plans.warehouse import BROADCAST_ROWS, fact_rows, load_warehouse, read_star
 from dimsmith.sources.extracts import SalesSources
 from dimsmith.storage import TableStore
 
@@ -62,12 +62,16 @@ def incremental_fact_load(store: TableStore, sources: SalesSources, process: str
     orders, lines = sources.order_headers, sources.order_lines
     if mark is not None:
         orders = orders.where(F.col("order_date") > F.lit(mark - lookback))
-        # Only the new orders' lines are worth de-duplicating and summing.
-        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
+        # Lines of few new orders are picked out where they are read; otherwise all
+        # lines meet their orders in the load's own shuffle.
+        new_orders = orders.select("order_id")
+        if new_orders.count() <= BROADCAST_ROWS:
+            lines = lines.join(F.broadcast(new_orders), "order_id", "left_semi")
     if new_mark is None:
         high = orders.agg(F.max("order_date")).first()[0]
         new_mark = max((at for at in (high, mark) if at is not None), default=None)
     log_after = mark_run(log, process, new_mark, spark)
     load_warehouse(store, sources.with_(order_headers=orders, order_lines=lines), also_commit={RUN_LOG: log_after})
     loaded = orders.where(F.col("order_date").isNotNull()).select("order_id")
-    return fact_rows(read_star(store)).join(loaded, "order_id", "left_semi")
+    star = read_star(store)
+    return fact_rows(star.with_(fact_sales=star.fact_sales.join(loaded, "order_id", "left_semi")))

@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.operators.keys import continue_keys, dense_ids, fill_missing_keys
 from dimsmith.operators.merge import merge_insert_only, merge_upsert
-from dimsmith.operators.reports import sales_by_province
+from dimsmith.operators.reports import sales_by_province, top_product_per_cell
 from dimsmith.plans import catalog_jobs, report_jobs, warehouse as wh, warehouse_jobs
+from dimsmith.sources.extracts import load_sales_sources
 from tests.conftest import assert_same_rows, duck_views, table_dirs
 
 FOLDERS = table_dirs()
@@ -273,3 +275,27 @@ def test_reports_list_the_largest_first_and_unknown_totals_last(spark):
     assert len(rows) > 1
     assert rows == sorted(rows, key=lambda r: (r["units"] is None, -(r["units"] or 0),
                                                r["description"] is None, r["description"] or ""))
+
+
+def test_sales_are_shuffled_once_by_order_and_once_by_time(spark, capsys):
+    """A shuffle by line, or by product and order, would move all sales once more."""
+    sources = load_sales_sources(spark, FOLDERS[0])
+    _, star = warehouse_jobs.build_star(spark, sources)
+
+    def shuffles(df) -> set[str]:
+        capsys.readouterr()
+        df.explain()
+        keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+        return {re.sub(r"#\d+L?", "", k) for k in keys}
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if orders were too many to broadcast
+    try:
+        with wh.merged_by_order(spark):
+            reload = shuffles(wh.load_fact_sales(star.fact_sales, sources, star, wh.FACT_KEYS_ORDER_PRODUCT))
+    finally:
+        spark.conf.set(limit, before)
+    assert "order_id" in reload
+    assert not [k for k in reload if "line_id" in k or ("order_id" in k and "product_id" in k)]
+    assert shuffles(top_product_per_cell(wh.join_star(star, by_time=True))) == {"time_key"}
