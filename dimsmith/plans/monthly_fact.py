@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from dimsmith import schemas
 from dimsmith.operators.keys import max_key
-from dimsmith.plans.warehouse import FACT_KEYS_ORDER_PRODUCT, Star, check_star, fact_source, stage_dimensions
+from dimsmith.plans.warehouse import (
+    FACT_KEYS_ORDER_PRODUCT, Star, check_star, fact_source, merged_by_order, stage_dimensions)
 from dimsmith.sources.extracts import SalesSources
 from dimsmith.storage import TableStore
 
@@ -23,26 +24,31 @@ _SCHEMA = schemas.StructType([*schemas.FACT_SALES.fields, schemas.StructField("m
 _VALUES = ["time_key", "location_key", "category_key", "quantity", "amount"]
 
 
-def changed_months(stored: DataFrame, rows: DataFrame) -> list[int]:
-    """Months (as 202406) that lose, gain or change a row when ``rows`` are loaded
-    over ``stored`` by product and order."""
+def matched_rows(stored: DataFrame, rows: DataFrame, first_key: int) -> DataFrame:
+    """``rows`` matched with the stored ones by product and order: they keep their
+    fact key, and new ones get keys from ``first_key`` on.  ``old_month`` is the month
+    in which a row was stored (as 202406), ``changed`` whether it is new or different."""
     keys = list(FACT_KEYS_ORDER_PRODUCT)
-    old = stored.select(*keys, F.struct("month", *_VALUES).alias("old"))
-    new = rows.select(*keys, F.struct("month", *_VALUES).alias("new"))
-    both = new.join(old, keys, "left").where(~F.col("new").eqNullSafe(F.col("old")))
-    months = both.select(F.explode(F.array("old.month", "new.month")).alias("month"))
+    old = stored.select(*keys, "fact_key", F.struct("month", *_VALUES).alias("old"))
+    key = F.coalesce("fact_key", F.lit(first_key) + F.monotonically_increasing_id())
+    return rows.join(old, keys, "left").select(
+        key.alias("fact_key"), *keys, *_VALUES, "month", F.col("old.month").alias("old_month"),
+        (~F.struct("month", *_VALUES).eqNullSafe(F.col("old"))).alias("changed"))
+
+
+def changed_months(matched: DataFrame) -> list[int]:
+    """Months (as 202406) that lose, gain or change a row."""
+    months = matched.where("changed").select(F.explode(F.array("old_month", "month")).alias("month"))
     return sorted(row[0] for row in months.where("month IS NOT NULL").distinct().collect())
 
 
-def merged_months(stored: DataFrame, rows: DataFrame, first_key: int) -> DataFrame:
-    """Rows of the months that are written anew: those loaded take their new values
-    and keep their key, new ones get keys from ``first_key`` on, the others stay."""
-    keys = list(FACT_KEYS_ORDER_PRODUCT)
-    old = stored.select(*keys, "fact_key", F.struct("month", *_VALUES).alias("old"))
-    new = rows.select(*keys, F.struct("month", *_VALUES).alias("new"))
-    key = F.coalesce("fact_key", F.lit(first_key) + F.monotonically_increasing_id())
-    return (old.join(new, keys, "full").select(*keys, key.alias("fact_key"), F.coalesce("new", "old").alias("row"))
-            .select("fact_key", *keys, "row.*").select(*_SCHEMA.fieldNames()))
+def merged_months(stored: DataFrame, matched: DataFrame, months: list[int]) -> DataFrame:
+    """All rows of the ``months`` that are written anew: those loaded, and those of
+    ``stored``, which holds these months only, that were not."""
+    loaded = matched.where(F.col("old_month").isin(months)).select(*FACT_KEYS_ORDER_PRODUCT)
+    others = stored.join(loaded, list(FACT_KEYS_ORDER_PRODUCT), "left_anti")
+    columns = _SCHEMA.fieldNames()
+    return matched.where(F.col("month").isin(months)).select(*columns).unionByName(others.select(*columns))
 
 
 def load_monthly_fact(store: TableStore, sources: SalesSources) -> list[int]:
@@ -54,22 +60,25 @@ def load_monthly_fact(store: TableStore, sources: SalesSources) -> list[int]:
     """
     before = store.current()
     star, staged = stage_dimensions(store, sources)
-    months = star.dim_time.select("time_key", (F.col("year") * 100 + F.col("month")).alias("month"))
-    # Written once: the rows are compared first, and merged then.
-    rows = store.spark.read.parquet(store.stage(fact_source(sources, star).join(months, "time_key"), "fact_changes"))
     stored = store.read(MONTHLY_FACT, _SCHEMA)
-    touched = changed_months(stored, rows)
+    # The new rows are shuffled by order already: the stored ones come to them.
+    with merged_by_order(store.spark):
+        matched = matched_rows(stored, fact_source(sources, star, monthly=True), max_key(stored, "fact_key") + 1)
+        if before.get(MONTHLY_FACT):
+            # Written once: the changed months are found first, and merged then.
+            matched = store.spark.read.parquet(store.stage(matched, "fact_changes"))
+            touched = changed_months(matched)
+            # A changed order may come from one of these months and go to another.
+            merged = merged_months(store.read(MONTHLY_FACT, _SCHEMA, [str(month) for month in touched]), matched, touched)
+            parts = store.stage_parts(merged, MONTHLY_FACT, "month") if touched else {}
+        else:
+            parts = store.stage_parts(matched.select(*_SCHEMA.fieldNames()), MONTHLY_FACT, "month")
+            touched = sorted(map(int, parts))
+    names = [str(month) for month in touched]
+    folders = [folder for month, folder in before.get(MONTHLY_FACT, {}).items() if month not in names] + [*parts.values()]
+    fact = store.spark.read.schema(_SCHEMA).parquet(*folders) if folders else stored
     if touched:
-        names = [str(month) for month in touched]
-        # A changed order may come from one of these months and go to another.
-        merged = merged_months(store.read(MONTHLY_FACT, _SCHEMA, names), rows.where(F.col("month").isin(touched)),
-                               max_key(stored, "fact_key") + 1)
-        parts = store.stage_parts(merged, MONTHLY_FACT, "month")
         staged[MONTHLY_FACT] = parts
-        kept = [folder for month, folder in before.get(MONTHLY_FACT, {}).items() if month not in names]
-        fact = store.spark.read.schema(_SCHEMA).parquet(*kept, *parts.values())
-    else:
-        names, fact = [], stored
     check_star(sources.order_headers, star.with_(fact_sales=fact))
     store.commit(staged, removed={MONTHLY_FACT: names}, based_on=before)
     return touched

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import duckdb
 import pytest
@@ -43,6 +44,12 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def shuffle_keys(df) -> list[str]:
+    """What rows are shuffled by in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)

@@ -14,7 +14,7 @@ from dimsmith.session import scratch_path
 from dimsmith.sources.extracts import load_sales_sources
 from dimsmith.storage import OutdatedWriteError, TableStore
 from dimsmith.streaming import incremental, order_stream
-from tests.conftest import table_dirs
+from tests.conftest import shuffle_keys, table_dirs
 
 
 def new_store(spark) -> TableStore:
@@ -179,3 +179,25 @@ def test_a_load_leaves_the_files_of_other_months(spark):
     assert fact_rows(read_star(whole)).exceptAll(fact_rows(read_star(store))).isEmpty()
     assert keys.exceptAll(store.read("fact_sales").select(*keys.columns)).isEmpty()
     assert load_monthly_fact(store, sources) == [] and store.current()["fact_sales"] == after
+
+
+def test_stored_months_come_to_the_new_rows(spark, monkeypatch):
+    """Shuffling the new rows by product and order would move all sales once more."""
+    sources, store, plans = load_sales_sources(spark, table_dirs()[0]), new_store(spark), []
+    load_monthly_fact(store, sources)
+    stage = TableStore.stage
+
+    def noted(self, df, name, *args):
+        if name == "fact_changes":
+            plans.append(shuffle_keys(df))
+        return stage(self, df, name, *args)
+
+    monkeypatch.setattr(TableStore, "stage", noted)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if orders were too many to broadcast
+    try:
+        assert load_monthly_fact(store, sources) == []
+    finally:
+        spark.conf.set(limit, before)
+    assert "order_id" in plans[0] and not [k for k in plans[0] if "product_id" in k or k == "time_key"]
