@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimsmith.operators.reports import CELL, top_product_per_cell
+from dimsmith.operators.reports import CELL, best_row, cell_of, top_product_per_cell
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -29,8 +29,27 @@ def _same_cell(a: str, b: str) -> Column:
     return reduce(Column.__and__, (F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in CELL))
 
 
+def _changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cells in which the units of a product changed, with their best seller in ``new``
+    as ``best`` (NULL where nothing is sold any more).
+
+    The units of both versions are summed side by side, so one shuffle by cell finds the
+    changes and the best sellers.  Rows that are shuffled by time key already stay where
+    they are."""
+    cell = cell_of(new)
+    rows = [df.select(*cell, "product", "quantity", F.lit(is_new).alias("is_new")) for df, is_new in ((old, False), (new, True))]
+    sums = rows[0].union(rows[1]).groupBy(*cell, "product").agg(
+        F.bool_or("is_new").alias("sold"), F.bool_or(~F.col("is_new")).alias("sold_before"),
+        F.sum(F.when(F.col("is_new"), F.col("quantity"))).alias("units"),
+        F.sum(F.when(~F.col("is_new"), F.col("quantity"))).alias("units_before"))
+    changed = (F.col("sold") != F.col("sold_before")) | ~F.col("units").eqNullSafe(F.col("units_before"))
+    best = F.when(F.col("sold"), best_row("units", "product", ["product", "units"]))
+    return (sums.groupBy(*cell).agg(F.bool_or(changed).alias("changed"), F.min(best).alias("best"))
+            .where("changed").select(*CELL, "changed", "best"))
+
+
 def renewed_top_products(stored: DataFrame | None, old: DataFrame | None, new: DataFrame, load: int) -> DataFrame:
-    """The best seller of each cell after a load, computed anew only where sales changed.
+    """The best seller of each cell after a load, renewed only where sales changed.
 
     ``old`` and ``new`` are the joined fact rows before and after the load numbered
     ``load``, ``stored`` is the table as it was.  Cells without sales are gone.
@@ -38,13 +57,14 @@ def renewed_top_products(stored: DataFrame | None, old: DataFrame | None, new: D
     units."""
     if stored is None:
         return top_product_per_cell(new).withColumn("changed_by", F.lit(load))
-    compared = ["product_id", "order_id", *CELL, "product", "quantity"]
-    changes = changed_rows(old.select(compared), new.select(compared), ["product_id", "order_id"])
-    cells = (changes.select(F.explode(F.array("old", "new")).alias("row")).where("row IS NOT NULL")
-             .select(*(F.col(f"row.{c}").alias(c) for c in CELL)).distinct().alias("c"))
-    best = top_product_per_cell(new.alias("n").join(cells, _same_cell("n", "c"), "left_semi")).alias("b")
-    before = stored.alias("s")
-    same = F.col("b.product").eqNullSafe(F.col("s.product")) & F.col("b.units").eqNullSafe(F.col("s.units"))
-    changed_by = F.when(same & F.col("s.changed_by").isNotNull(), F.col("s.changed_by")).otherwise(load)
-    renewed = best.join(before, _same_cell("b", "s"), "left").select("b.*", changed_by.alias("changed_by"))
-    return before.join(cells, _same_cell("s", "c"), "left_anti").select("s.*").unionByName(renewed)
+    both = stored.alias("s").join(_changed_cells(old, new).alias("c"), _same_cell("s", "c"), "full")
+    changed, product, units = F.col("c.changed").isNotNull(), F.col("c.best._keep_product"), F.col("c.best._keep_units")
+    same = product.eqNullSafe(F.col("s.product")) & units.eqNullSafe(F.col("s.units")) & F.col("s.changed_by").isNotNull()
+    renewed = {"product": F.when(changed, product).otherwise(F.col("s.product")),
+               "units": F.when(changed, units).otherwise(F.col("s.units")),
+               "changed_by": F.when(changed & ~same, load).otherwise(F.col("s.changed_by"))}
+    date, *others = (F.coalesce(f"s.{c}", f"c.{c}").alias(c) for c in CELL)
+    return (both.where(~changed | F.col("c.best").isNotNull())
+            .select(date, *others, *(value.alias(c) for c, value in renewed.items()))
+            .withColumns({"year": F.year("date").cast("int"), "month": F.month("date").cast("int")})
+            .select(*stored.columns))

@@ -21,22 +21,24 @@ NO_SALES_PRODUCT = "NO HAY VENTAS"
 NOT_AVAILABLE = "N/A"
 
 
-def best_by(df: DataFrame, group: list[str], units: str, tie: str | list[str],
-            keep: list[str]) -> DataFrame:
-    """One row per ``group``: the row with the most ``units`` (NULL totals rank
-    below every number), ties to the smallest ``tie`` values (NULLs last).
-    Returns ``group`` plus ``keep`` columns."""
-    ties = [tie] if isinstance(tie, str) else list(tie)
+def best_row(units: str, tie: str | list[str], keep: list[str]) -> Column:
+    """The ``keep`` columns behind an ordering key.  Its minimum belongs to the row with
+    the most ``units`` (NULL totals rank below every number), ties to the smallest
+    ``tie`` values (NULLs last)."""
     order_key = [F.col(units).isNull().alias("_u_null"), (-F.col(units)).alias("_neg_units")]
-    for t in ties:
+    for t in [tie] if isinstance(tie, str) else tie:
         order_key += [F.col(t).isNull().alias(f"_{t}_null"), F.col(t).alias(f"_{t}_v")]
-    payload = [F.col(c).alias(f"_keep_{c}") for c in keep]
-    best = F.min(F.struct(*order_key, *payload)).alias("_best")
-    out = df.groupBy(*group).agg(best)
+    return F.struct(*order_key, *(F.col(c).alias(f"_keep_{c}") for c in keep))
+
+
+def best_by(df: DataFrame, group: list[str], units: str, tie: str | list[str],
+            keep: list[str]) -> DataFrame:
+    """The :func:`best_row` of each ``group``: ``group`` plus ``keep`` columns."""
+    out = df.groupBy(*group).agg(F.min(best_row(units, tie, keep)).alias("_best"))
     return out.select(*group, *[F.col(f"_best._keep_{c}").alias(c) for c in keep])
 
 
-def _cell_of(star_rows: DataFrame) -> list[str]:
+def cell_of(star_rows: DataFrame) -> list[str]:
     """The columns of a cell.  The time key, one for each date, changes no group; rows
     that are shuffled by it stay where they are."""
     return ["time_key", *CELL] if "time_key" in star_rows.columns else CELL
@@ -49,7 +51,7 @@ def units_by_cell(star_rows: DataFrame) -> DataFrame:
     product, quantity`` and perhaps ``time_key``.  Products sharing a description
     pool; NULL is a value in every grouping column.
     """
-    summed = star_rows.groupBy(*_cell_of(star_rows), "product").agg(F.sum("quantity").alias("units"))
+    summed = star_rows.groupBy(*cell_of(star_rows), "product").agg(F.sum("quantity").alias("units"))
     return summed.select("date", F.year("date").cast("int").alias("year"),
                          F.month("date").cast("int").alias("month"),
                          "category", "province", "city", "product", "units")
@@ -59,7 +61,7 @@ def top_product_per_cell(star_rows: DataFrame) -> DataFrame:
     """The best-selling description per (date, category, province, city):
     most units, NULL totals last, ties to the smallest description, NULL
     description last."""
-    cell = _cell_of(star_rows)
+    cell = cell_of(star_rows)
     per_product = star_rows.groupBy(*cell, "product").agg(F.sum("quantity").alias("units"))
     best = best_by(per_product, cell, "units", "product", ["product", "units"])
     return best.select("date", F.year("date").cast("int").alias("year"),

@@ -11,10 +11,12 @@ from dimsmith.operators.changes import changed_rows, renewed_top_products
 from dimsmith.operators.joins import suggest_province_matches
 from dimsmith.operators.reports import top_product_per_cell
 from dimsmith.plans import project_run
+from dimsmith.plans.warehouse import join_star
+from dimsmith.plans.warehouse_jobs import build_star
 from dimsmith.session import scratch_path
-from dimsmith.sources.extracts import read_table
+from dimsmith.sources.extracts import load_sales_sources, read_table
 from dimsmith.storage import TableStore
-from tests.conftest import rows_of, table_dirs
+from tests.conftest import rows_of, shuffle_keys, table_dirs
 
 SALES = "product_id long, order_id long, date timestamp_ntz, category string, province string, city string, " \
         "product string, quantity long"
@@ -47,6 +49,15 @@ def test_best_sellers_are_renewed_where_sales_changed(spark):
     assert {r["date"].day: r["changed_by"] for r in stored.collect()} == {1: 2, 2: 1, 3: 3}
 
 
+def test_versions_are_compared_where_their_best_sellers_are_chosen(spark):
+    """Matching the sales one by one would shuffle both versions once more, names and all."""
+    _, star = build_star(spark, load_sales_sources(spark, table_dirs()[0]))
+    old, new = (join_star(star.with_(fact_sales=star.fact_sales.where(some)), by_time=True) for some in ("order_id % 7 <> 0", "true"))
+    stored = top_product_per_cell(old).withColumn("changed_by", F.lit(1))
+    keys = shuffle_keys(renewed_top_products(stored, old, new, 2))
+    assert "time_key" in keys and not [k for k in keys if "order_id" in k]
+
+
 def test_nearest_province_ignores_case_and_accents(spark):
     provinces = spark.createDataFrame([(1, "Résara"), (2, "Ñanto"), (3, "Nanto")], "province_id long, name string")
     cities = spark.createDataFrame([(1, "resara"), (2, "\tRESARA "), (3, "NANTO"), (4, "ñánta"), (5, None), (6, " ")],
