@@ -201,3 +201,18 @@ def test_stored_months_come_to_the_new_rows(spark, monkeypatch):
     finally:
         spark.conf.set(limit, before)
     assert "order_id" in plans[0] and not [k for k in plans[0] if "product_id" in k or k == "time_key"]
+
+
+def test_stored_sales_stay_where_their_order_is(spark):
+    sources, store = load_sales_sources(spark, table_dirs()[0]), new_store(spark)
+    load_warehouse(store, sources)
+    star = read_star(store)
+    assert shuffle_keys(star.fact_sales.groupBy("order_id").count()) == []
+    assert not any("product_id" in keys for keys in shuffle_keys(fact_rows(star)))
+    assert fact_rows(star).count() == star.fact_sales.count() > 0
+
+
+def test_a_table_in_buckets_without_rows_keeps_its_columns(spark):
+    store = new_store(spark)
+    assert store.save(spark.range(3).where("id > 3"), "none", bucket_by="id").collect() == []
+    assert store.read("none").columns == ["id"]
