@@ -145,6 +145,26 @@ def test_lines_wait_for_their_order_across_a_stop(spark):
     assert expected.exceptAll(order_stream.streamed_fact_rows(store)).isEmpty()
 
 
+def test_waiting_lines_take_little_disk(spark):
+    """What is remembered between runs stays smaller than the files that arrived."""
+    sources, store = load_sales_sources(spark, table_dirs()[0]), new_store(spark)
+    lines, orders, checkpoint = (scratch_path(spark, name) for name in ("lines", "orders", "stream"))
+    arrive(sources.order_headers, orders, "order_id % 2 = 0")
+    arrive(sources.order_lines, lines, "true")
+    order_stream.run_sales_streams(spark, store, sources, orders, lines, checkpoint)
+    once = sold(store)
+    # Made up for the test: a later copy of a line with another quantity is ignored.
+    arrive(sources.order_lines.withColumn("quantity", F.lit(1000).cast("long")), lines, "line_id % 7 = 0")
+    order_stream.run_sales_streams(spark, store, sources, orders, lines, checkpoint)
+    assert sold(store) == once
+
+    def size(folder: str) -> int:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+    assert size(checkpoint) < size(lines) + size(orders)
+
+
 def test_finished_batches_are_merged(spark, monkeypatch):
     monkeypatch.setattr(order_stream, "MERGED_AT_ONCE", 2)
     sources, store, whole = load_sales_sources(spark, table_dirs()[0]), new_store(spark), new_store(spark)
